@@ -1,11 +1,13 @@
 """Parquet tables: append-only raw tables and keyed rollup tables.
 
 Layout
-    A raw table is stored by hour of ``time`` and by ``shard_id``
-    (``time_part=2026-11-09T12/shard_id=15/``); a keyed rollup table by UTC day
-    only (``time_part=2026-11-09/``), with files sorted by shard, because a
-    rollup row's shard_key is an aggregate and may change when the row is
-    replaced.  Readers name the schema, so nothing is inferred, and filters on
+    A raw table is stored by hour of ``time`` (``time_part=2026-11-09T12/``)
+    and, inside each hour, clustered by ``shard_id``: every file holds rows
+    sorted by (shard_id, time), so Parquet min/max statistics skip other
+    shards, and a sparse hour does not scatter into one tiny file per shard.
+    A keyed rollup table is stored by UTC day only (``time_part=2026-11-09/``),
+    with files sorted by shard, because a rollup row's shard_key is an
+    aggregate and may change when the row is replaced.  Readers name the schema, so nothing is inferred, and filters on
     ``time`` are mirrored onto ``time_part`` so partitions are pruned.
 
 Appends
@@ -35,9 +37,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +68,8 @@ class Layout:
         return ["time_part", "shard_id"] if self.shard_folders else ["time_part"]
 
 
-RAW_NARROW = Layout(NARROW, "hour", True, (), ("shard_id",))
-RAW_WIDE = Layout(WIDE, "hour", True, (), ("shard_id",))
+RAW_NARROW = Layout(NARROW, "hour", False, (), ("shard_id",))
+RAW_WIDE = Layout(WIDE, "hour", False, (), ("shard_id",))
 ROLLUP_1M = Layout(ROLLUP, "day", False, ROLLUP_KEY)
 
 
@@ -73,63 +77,71 @@ ROLLUP_1M = Layout(ROLLUP, "day", False, ROLLUP_KEY)
 
 
 class _FS:
-    """Thin access to the Hadoop FileSystem of a path, so tables work on any store."""
+    """File access for table folders on any store (local, HDFS, S3, GCS, ABFS).
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.jvm = spark._jvm
-        self.conf = spark._jsc.hadoopConfiguration()
-        self.fs = self.path(path).getFileSystem(self.conf)
+    Uses ``pyarrow.fs`` so listing and renaming many files costs no JVM round
+    trip per file; a batch's renames run on a thread pool, which is what keeps
+    publishing thousands of hour-and-shard files cheap on object stores."""
 
-    def path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
+    def __init__(self, spark: SparkSession | None, path: str):
+        self.fs, _ = _arrow_fs(path)
+
+    @staticmethod
+    def local(p: str) -> str:
+        return _arrow_fs(p)[1]
 
     def exists(self, p: str) -> bool:
-        return bool(self.fs.exists(self.path(p)))
+        return self.fs.get_file_info(self.local(p)).type != pafs.FileType.NotFound
+
+    def mkdirs(self, p: str) -> None:
+        self.fs.create_dir(self.local(p), recursive=True)
 
     def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        lp = self.local(p)
+        self.fs.create_dir(lp.rsplit("/", 1)[0], recursive=True)
+        with self.fs.open_output_stream(lp) as out:
+            out.write(text.encode("utf-8"))
 
     def read_text(self, p: str) -> str:
-        stream = self.fs.open(self.path(p))
-        try:
-            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+        with self.fs.open_input_stream(self.local(p)) as f:
+            return f.read().decode("utf-8")
 
     def list_files(self, p: str, suffix: str = "") -> list[tuple[str, int]]:
         if not self.exists(p):
             return []
-        it = self.fs.listFiles(self.path(p), True)
-        out = []
-        while it.hasNext():
-            st = it.next()
-            name = st.getPath().toString()
-            if name.endswith(suffix):
-                out.append((name, int(st.getLen())))
-        return out
+        infos = self.fs.get_file_info(pafs.FileSelector(self.local(p), recursive=True))
+        return [(i.path, int(i.size)) for i in infos if i.type == pafs.FileType.File and i.path.endswith(suffix)]
 
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
+        return [i.base_name for i in self.fs.get_file_info(pafs.FileSelector(self.local(p)))]
+
+    def rename(self, src: str, dst: str) -> None:
+        ldst = self.local(dst)
+        self.fs.create_dir(ldst.rsplit("/", 1)[0], recursive=True)
+        self.fs.move(self.local(src), ldst)
 
-    def rename(self, src: str, dst: str) -> bool:
-        self.fs.mkdirs(self.path(dst).getParent())
-        return bool(self.fs.rename(self.path(src), self.path(dst)))
+    def rename_many(self, moves: list[tuple[str, str]]) -> None:
+        """Rename files whose target is missing; safe to repeat after a crash."""
+        todo = [(s, d) for s, d in moves if not self.exists(d)]
+        for folder in sorted({self.local(d).rsplit("/", 1)[0] for _, d in todo}):
+            self.fs.create_dir(folder, recursive=True)
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda m: self.fs.move(self.local(m[0]), self.local(m[1])), todo))
 
     def delete_own(self, p: str) -> None:
         """Remove a folder this process created in the same run (staging only)."""
-        self.fs.delete(self.path(p), True)
+        self.fs.delete_dir(self.local(p))
+
+
+def _arrow_fs(path: str):
+    """The pyarrow file system of a path and the path inside it."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path)
 
 
 # ---------------------------------------------------------------- reading
@@ -221,18 +233,21 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str, layout: Layout,
     else:
         stage = f"{table}/_staging/{batch_key}-{uuid.uuid4().hex[:8]}"
         cols = names(layout.schema) + [c for c in layout.extra if c not in layout.partition_cols]
-        df.select(*cols, *layout.partition_cols).write.partitionBy(*layout.partition_cols).parquet(stage)
+        # Range-cluster by folder and time so each task writes few folders (one
+        # file per folder and task, not one per input split) and a hot hour or
+        # shard is still split over several tasks.
+        order = [*layout.partition_cols, *(["shard_id"] if "shard_id" in cols else []), "time"]
+        out = df.select(*cols, *layout.partition_cols).repartitionByRange(*order).sortWithinPartitions(*order)
+        out.write.partitionBy(*layout.partition_cols).parquet(stage)
         files = sorted(f for f, _ in fs.list_files(stage, ".parquet"))
         moves = []
         for n, f in enumerate(files):
-            rel = f[f.index(stage.split("://")[-1]) + len(stage.split("://")[-1]) :].lstrip("/")
+            rel = f[len(_FS.local(stage)) :].lstrip("/")
             part_dir = rel.rsplit("/", 1)[0] if "/" in rel else ""
             target = f"{table}/{part_dir}/part-{batch_key}-{n:05d}.parquet" if part_dir else f"{table}/part-{batch_key}-{n:05d}.parquet"
             moves.append([f, target])
         fs.write_text(intent, json.dumps(moves))
-    for src, dst in moves:
-        if not fs.exists(dst):
-            fs.rename(src, dst)
+    fs.rename_many([(src, dst) for src, dst in moves])
     fs.write_text(ledger, json.dumps({"files": [d for _, d in moves]}))
     if stage is not None:
         fs.delete_own(stage)
@@ -317,7 +332,8 @@ def expire(spark: SparkSession, table: str, layout: Layout, ttl_seconds: int, as
 
 
 def table_bytes(spark: SparkSession, table: str) -> int:
-    return sum(size for f, size in _FS(spark, table).list_files(table, ".parquet") if "/_" not in f.split(table, 1)[-1])
+    root = _FS.local(table)
+    return sum(size for f, size in _FS(spark, table).list_files(table, ".parquet") if "/_" not in f[len(root) :])
 
 
 def compact(
