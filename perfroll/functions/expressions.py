@@ -30,10 +30,17 @@ def mask_range(c: Column | str, lo: int = VALID_LO, hi: int = VALID_HI) -> Colum
 
 
 def any_valid(metrics=METRICS, lo: int = VALID_LO, hi: int = VALID_HI) -> Column:
-    """True when at least one metric is in range; a disjunction the scan can push down."""
+    """True when at least one metric is in range, never null (safe to negate or count)."""
     return reduce(or_, [F.coalesce(is_valid(m, lo, hi), F.lit(False)) for m in metrics])
 
 
+def keep_any_valid(metrics=METRICS, lo: int = VALID_LO, hi: int = VALID_HI) -> Column:
+    """Filter form of ``any_valid``: a plain disjunction of ranges the Parquet scan can push down.
+
+    A null term filters as false, so ``where`` keeps the same rows; do not negate it."""
+    return reduce(or_, [is_valid(m, lo, hi) for m in metrics])
+
+
 def time_bin(c: Column | str, width_seconds: int = 60) -> Column:
     """Start of the epoch-aligned bin of ``width_seconds`` holding the time.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfroll.functions import sketch as S
-from perfroll.functions.expressions import any_valid, is_valid, mask_range, time_bin
+from perfroll.functions.expressions import is_valid, keep_any_valid, mask_range, time_bin
 from perfroll.schemas import METRICS, ROLLUP, SERIES, names
 
 
@@ -30,12 +30,12 @@ def mask_metrics(df: DataFrame, metrics=METRICS) -> DataFrame:
 
 def filter_any_valid(df: DataFrame, metrics=METRICS) -> DataFrame:
     """Rows with at least one valid metric, unchanged."""
-    return df.where(any_valid(metrics))
+    return df.where(keep_any_valid(metrics))
 
 
 def metric_values(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES) -> DataFrame:
     """Long form of the valid values: dims, time (bin start), shard_key, metric, v."""
-    binned = df.where(any_valid(metrics)).select(
+    binned = df.where(keep_any_valid(metrics)).select(
         *dims, time_bin("time", width_seconds).alias("time"), "shard_key", *metrics
     )
     return binned.unpivot(
@@ -49,7 +49,7 @@ def metric_extrema(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims
     for m in metrics:
         aggs += [F.max(mask_range(m)).alias(f"max_{m}"), F.min(mask_range(m)).alias(f"min_{m}")]
     return (
-        df.where(any_valid(metrics))
+        df.where(keep_any_valid(metrics))
         .groupBy(*dims, time_bin("time", width_seconds).alias("time"))
         .agg(*aggs)
         .select(*dims, *[f"{p}_{m}" for m in metrics for p in ("max", "min")], "time")
