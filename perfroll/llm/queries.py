@@ -5,16 +5,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfroll.llm import simhash
+from perfroll.llm import contamination, language, markov, secrets, simhash
+
+
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document is in, by its doc_id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def digest(names: Column) -> Column:
+    return F.sha2(F.array_join(names, ","), 256)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from three folds of four."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, fold(4) != 2)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a hidden Markov model learnt from six folds of seven."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = markov.score_texts(docs, fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PATTERNS))
+
+    def places(spans):
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERNS),
+        digest(places(plain)).alias("base_sha256"),
+        F.array_join(places("secrets"), ",").alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and benchmark items that every document shares with the benchmark, by windows of 13 words."""
+    found = contamination.find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item"].cast("string"))))
+    return found.select(
+        "given.doc_id",
+        "n_words",
+        contamination.words_in_passages().alias("n_hit"),
+        F.size(items).cast("bigint").alias("n_items"),
+        digest(items).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = simhash.near_duplicate_groups(docs, shingle_words=3, radius=3)
+    found = simhash.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, radius=3)
     return found.select(
         F.col("key").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

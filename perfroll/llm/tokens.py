@@ -6,11 +6,16 @@ A-Z are lower-cased on the way and everything else stays as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
+
+from perfroll.llm.work import free_name
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -67,3 +72,23 @@ def split_words(texts: pa.Array, word: np.ndarray) -> tuple[pa.Array, np.ndarray
     np.cumsum(lengths, out=offsets[1:])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
     return words, np.searchsorted(starts, edges)
+
+
+def add_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], list], fields: dict[str, str], max_bytes: int = 4 << 20, keep_text: bool = True) -> DataFrame:
+    """``df`` with the columns ``fields`` (name to type) that ``compute`` makes from the whole texts of a run of rows.
+
+    Like ``withColumn``, a new column takes the place of one with its name.
+    """
+    taken = {f.lower() for f in fields} | ({text.lower()} if not keep_text else set())
+    kept = [c for c in df.columns if c.lower() not in taken]
+    given = free_name("text", kept)
+    rows = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias(given))
+    new = StructType([StructField(n, DataType.fromDDL(t)) for n, t in fields.items()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, given, max_bytes):
+                made = [pa.array(a) for a in compute(part.column(given))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=[*kept, *fields])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], *new.fields]))
