@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfroll.llm import contamination, language, markov, secrets, simhash
+from perfroll.llm import archive, contamination, language, lines, markov, mixing, secrets, simhash, vectors
+from perfroll.llm.work import written
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,6 +32,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def text_form(text: str = "text") -> Column:
+    """The top of the mixture's tree: rows of cells, or running text."""
+    return F.when(F.col(text).contains(" | "), "tables").otherwise("prose")
+
+
+#: The mixture asks for nine tokens of prose to one of tables, and twice as much English as any other language.
+MIXTURE = {("prose",): 9.0, ("prose", "en"): 2.0, ("tables", "en"): 2.0}
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a mixture by text form, language and source takes, and in which epochs."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    levels = {"form": text_form(), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix(docs, levels, MIXTURE).select("doc_id", "epoch", text_form().alias("form"), "lang", "source")
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a hidden Markov model learnt from six folds of seven."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -38,6 +55,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    found = vectors.near_vectors(read(spark, data_dir, "embeddings"), least=0.95)
+    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("key").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -68,6 +91,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a web archive of all pages holds, as read back from it; revisits tell of the payload they refer to."""
+    records = archive.read_records(archive.write_archive(read(spark, data_dir, "pages")))
+    stored = F.col("record_type") == "response"
+    held = written(
+        records.select(
+            F.col("id").alias("page_id"),
+            F.when(stored, F.octet_length("payload").cast("bigint")).alias("own_bytes"),
+            F.when(stored, F.sha1("payload")).alias("own_digest"),
+            F.col("fields")["warc-type"].alias("record_type"),
+            "refers_to",
+        ),
+        "archived-pages",
+    )
+    referred = held.select("refers_to").distinct().join(held.select(F.col("page_id").alias("refers_to"), F.struct("own_bytes", "own_digest").alias("other")), "refers_to")
+    referred = referred.groupBy("refers_to").agg(F.max("other").alias("other"))
+    return held.join(referred, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("own_bytes", "other.own_bytes").alias("payload_bytes"),
+        F.coalesce("own_digest", "other.own_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of 50 words or more that an earlier one has, and how many lines went."""
+    return lines.drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, radius=3)
