@@ -82,3 +82,19 @@ def day_part(c: Column | str) -> Column:
     """Folder value of the one-day time partition of rollup tables, e.g. 2026-11-09."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; text after it makes it none.
+
+    Spark's JSON functions stop reading where the first value ends, so the text
+    is also read inside an array and inside an object, where leftovers show.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    held = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & listed & held, F.lit(False))
+
+
+def stripped(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from perfroll.functions import sketch as S
-from perfroll.functions.expressions import any_valid, is_valid, null_safe_keys, time_bin, utc_day
+from perfroll.functions.expressions import any_valid, is_json_object, is_valid, null_safe_keys, time_bin, utc_day
 from perfroll.operators import merge as M
 from perfroll.operators import quantiles as Q
 from perfroll.operators.rollup import metric_values
@@ -250,18 +250,18 @@ def sink_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("c"),
     ).select(*SERIES, "time", "c.*")
-    text = F.decode(F.col("blob"), "UTF-8")
-    s = S.decode_state(F.col("blob"))
+    text = F.try_validate_utf8(F.col("blob").cast("string"))
+    s = S.decode_state(F.when(text.isNotNull(), F.col("blob")))
     b = s["buckets"]
     lvl = s["level"]
     present = F.col("blob").isNotNull()
-    parsed_ok = present & F.json_object_keys(text).isNotNull() & s.isNotNull()
+    parsed_ok = present & is_json_object(text) & s.isNotNull()
     checks = {
         "null_mismatch": ~(
             (F.col("blob").isNull() & F.col("mx").isNull() & F.col("mn").isNull())
             | (present & F.col("mx").isNotNull() & F.col("mn").isNotNull())
         ),
-        "bad_json": present & ~parsed_ok,
+        "bad_json": present & ~F.coalesce(parsed_ok, F.lit(False)),
         "bad_header": parsed_ok
         & ~(
             F.coalesce(s["alpha"] == 0.01, F.lit(False))

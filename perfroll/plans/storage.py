@@ -19,7 +19,7 @@ from perfroll.operators.rollup import metric_rollup
 from perfroll.schemas import NARROW, ROLLUP, ROLLUP_KEY, WIDE, names
 from perfroll.session import new_work_dir, use_utc
 from perfroll.sources import catalog, store
-from perfroll.sources.landed import read_landed
+from perfroll.sources.landed import read_landed, table_path
 from perfroll.sources.store import RAW_NARROW, RAW_WIDE, ROLLUP_1M
 from perfroll.sources.tables import insert_partial
 from perfroll.streaming.flows import StandingRollup
@@ -59,17 +59,23 @@ def ingest_landed(spark: SparkSession, data_dir: str, name: str, work: str) -> t
     """Batch ingest of a landed raw table into ``work``; returns (table, quarantine) paths."""
     layout = LAYOUTS[name]
     table, quarantine = f"{work}/{name}", f"{work}/{name}_quarantine"
-    landed = read_landed(spark, data_dir, name)
-    key = store.landed_batch_key(landed, "landed")
-    ingest_batch(spark, landed, table, layout, shard_of(spark, data_dir, name), quarantine, key)
+    shard = shard_of(spark, data_dir, name)
+
+    def publish(rows: DataFrame, key: str) -> None:
+        ingest_batch(spark, rows, table, layout, shard, quarantine, key)
+
+    store.append_landed(spark, table_path(data_dir, name), layout.schema, table, publish)
     return table, quarantine
 
 
 def load_rollup_table(spark: SparkSession, data_dir: str, work: str) -> str:
     """Store the existing rollup as a keyed table laid out by day; returns its path."""
     sink = f"{work}/perf_rollup_1m"
-    rows = read_landed(spark, data_dir, "perf_rollup_1m")
-    store.append_batch(spark, store.with_layout(rows, ROLLUP_1M), sink, ROLLUP_1M, store.landed_batch_key(rows, "landed"))
+
+    def publish(rows: DataFrame, key: str) -> None:
+        store.append_batch(spark, store.with_layout(rows, ROLLUP_1M), sink, ROLLUP_1M, key)
+
+    store.append_landed(spark, table_path(data_dir, "perf_rollup_1m"), ROLLUP_1M.schema, sink, publish)
     return sink
 
 
@@ -138,14 +144,13 @@ def rollup_backfill_daily(spark: SparkSession, data_dir: str, stop_after: int |
     them and continues with the first unfinished day.  ``stop_after`` ends the run
     after that many days (a planned stop)."""
     use_utc(spark)
-    fresh_run = work is None
     work = work or new_work_dir(spark, "rollup_backfill_daily")
     fs = store._FS(spark, work)
     sink = f"{work}/perf_rollup_1m"
     raw = f"{work}/page_timings"
-    if fresh_run or not fs.exists(raw):
-        ingest_landed(spark, data_dir, "page_timings", work)
-        load_rollup_table(spark, data_dir, work)
+    # Both take only what is new, so a restart also finishes a load that was cut short.
+    ingest_landed(spark, data_dir, "page_timings", work)
+    load_rollup_table(spark, data_dir, work)
     stored = store.read_table(spark, raw, RAW_NARROW, with_parts=True)
     days = sorted(r.d for r in stored.select(F.substring("time_part", 1, 10).alias("d")).distinct().collect())
     done = 0

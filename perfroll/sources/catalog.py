@@ -3,8 +3,7 @@
 The catalog tables are small and of fixed size, but they are still parsed with
 Spark expressions so the same code serves a catalog of any size.  Only
 ``shard_expression`` collects rows to the driver: it turns one table's
-partition rules - a handful of ranges, checked against ``MAX_RULES`` - into a
-CASE expression, so assigning shards costs a few comparisons per row and no
+partition rules, a handful of declared ranges, into a CASE expression, so assigning shards costs a few comparisons per row and no
 join.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 4096
+from perfroll.functions.expressions import stripped
 
 # Seconds per duration unit; a month is 30.44 days and a year 365.25 days.
 DURATION_UNITS = {
@@ -60,7 +59,7 @@ def duration_seconds(value: Column, table: Column, key: Column) -> Column:
     """'30d', '7days 12h', '2years' -> seconds (rounded down); 'forever' -> null.
 
     Text that is not a sequence of number-unit terms fails the job, naming table and option."""
-    v = F.lower(F.trim(value))
+    v = F.lower(stripped(value))
     terms = F.regexp_extract_all(v, F.lit(_NUM_UNIT), 0)
     units = _unit_map(DURATION_UNITS)
     seconds = F.aggregate(
@@ -81,7 +80,7 @@ def duration_seconds(value: Column, table: Column, key: Column) -> Column:
 
 def size_bytes(value: Column, table: Column, key: Column) -> Column:
     """'2GB', '512MiB', '1.5GB' -> bytes in powers of 1024, rounded down."""
-    v = F.lower(F.trim(value))
+    v = F.lower(stripped(value))
     pat = r"^([0-9]+(?:\.[0-9]+)?)\s*([a-z]+)$"
     units = _unit_map(SIZE_UNITS)
     unit = F.regexp_extract(v, pat, 2)
@@ -91,7 +90,7 @@ def size_bytes(value: Column, table: Column, key: Column) -> Column:
 
 
 def boolean_option(value: Column, table: Column, key: Column) -> Column:
-    v = F.lower(F.trim(value))
+    v = F.lower(stripped(value))
     return (
         F.when(value.isNull(), F.lit(None).cast("boolean"))
         .when(v == "true", F.lit(True))
@@ -102,7 +101,7 @@ def boolean_option(value: Column, table: Column, key: Column) -> Column:
 
 def retention_policies(options: DataFrame) -> DataFrame:
     """One typed storage policy per table from its declared (table_name, option_key, option_value) rows."""
-    o = options.select("table_name", F.trim("option_key").alias("k"), "option_value")
+    o = options.select("table_name", stripped(F.col("option_key")).alias("k"), "option_value")
     wide = o.groupBy("table_name").agg(
         *[
             F.max(F.when(F.col("k") == key, F.col("option_value"))).alias(alias)
@@ -128,7 +127,7 @@ def retention_policies(options: DataFrame) -> DataFrame:
             F.col("_size").isNotNull(),
             size_bytes(F.col("_size"), t, F.lit("compaction.twcs.max_output_file_size")),
         ).alias("max_file_bytes"),
-        F.trim(F.col("_type")).alias("compaction_type"),
+        stripped(F.col("_type")).alias("compaction_type"),
     )
 
 
@@ -154,17 +153,14 @@ def shard_bounds(rules: DataFrame) -> DataFrame:
 def shard_expression(bounds: DataFrame, table: str, key: str = "shard_key") -> Column:
     """CASE expression giving the shard of ``key`` under one table's rules; null key -> 0.
 
-    Collects that table's rules (bounded by MAX_RULES) to build the expression."""
+    Collects that table's rules, one row per declared shard, to build the expression."""
     rows = (
         bounds.where(F.col("table_name") == table)
         .select("shard_id", "lower_bound", "upper_bound")
-        .limit(MAX_RULES + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"no partition rules for table {table}")
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"table {table} has more than {MAX_RULES} partition rules")
     k = F.col(key)
     expr = F.when(k.isNull(), F.lit(0))
     for r in sorted(rows, key=lambda r: r.shard_id):

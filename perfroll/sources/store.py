@@ -37,6 +37,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -48,6 +49,7 @@ from pyspark.sql import types as T
 
 from perfroll.functions.expressions import day_part, hour_part, null_safe_keys
 from perfroll.schemas import NARROW, ROLLUP, ROLLUP_KEY, WIDE, as_nullable, names
+from perfroll.session import new_work_dir
 
 
 @dataclass(frozen=True)
@@ -237,7 +239,9 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str, layout: Layout,
         # file per folder and task, not one per input split) and a hot hour or
         # shard is still split over several tasks.
         order = [*layout.partition_cols, *(["shard_id"] if "shard_id" in cols else []), "time"]
-        out = df.select(*cols, *layout.partition_cols).repartitionByRange(*order).sortWithinPartitions(*order)
+        out = df.select(*cols, *layout.partition_cols)
+        # The hash splits rows that are equal in all of these, such as rows without a time.
+        out = out.repartitionByRange(*order, F.xxhash64(*cols)).sortWithinPartitions(*order)
         out.write.partitionBy(*layout.partition_cols).parquet(stage)
         files = sorted(f for f, _ in fs.list_files(stage, ".parquet"))
         moves = []
@@ -254,12 +258,46 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str, layout: Layout,
     return True
 
 
-def landed_batch_key(df: DataFrame, label: str) -> str:
-    """A batch key fixed by the landed input files, so re-running on the same input adds nothing."""
-    import hashlib
+LANDED_FILE = "path string, size bigint, modified timestamp"
 
-    files = sorted(df.inputFiles())
-    return f"{label}-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+def append_landed(spark: SparkSession, landing: str, schema: T.StructType, table: str, publish: Callable[[DataFrame, str], object]) -> int:
+    """Hand every landed Parquet file that ``table`` has not taken yet to ``publish`` (rows, batch key); returns the number of batches.
+
+    Files are told apart by path, size and time of change, so a new or replaced
+    file is taken and a known one never again.  A batch's list of files is kept
+    beside the table before its rows are published: after a stop, the next call
+    first publishes that same batch under the same key.
+    """
+    fs = _FS(spark, table)
+    check_schema(spark.read.option("mergeSchema", "true").parquet(landing), schema)
+    file = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_modification_time").alias("modified"))
+    rows = spark.read.schema(as_nullable(schema)).parquet(landing).select(*names(schema), file.alias("_file"))
+    done = 0
+
+    def take(key: str) -> None:
+        files = spark.read.schema(LANDED_FILE).parquet(f"{table}/_landed/{key}")
+        publish(rows.join(files.select(F.struct("path", "size", "modified").alias("_file")), "_file", "left_semi").drop("_file"), key)
+        fs.write_text(f"{table}/_landed_done/{key}", "")
+
+    known = fs.list_names(f"{table}/_landed")
+    listed = [k for k in known if fs.exists(f"{table}/_landed/{k}/_SUCCESS")]
+    finished = set(fs.list_names(f"{table}/_landed_done"))
+    for key in sorted(set(listed) - finished):
+        take(key)
+        done += 1
+    new = rows.select("_file.*").distinct()
+    if listed:
+        seen = spark.read.schema(LANDED_FILE).parquet(*(f"{table}/_landed/{k}" for k in listed))
+        new = new.join(seen, ["path", "size", "modified"], "left_anti")
+    key = f"landed-{len(known):06d}-{uuid.uuid4().hex[:8]}"
+    new.write.parquet(f"{table}/_landed/{key}")
+    if spark.read.schema(LANDED_FILE).parquet(f"{table}/_landed/{key}").take(1):
+        take(key)
+        done += 1
+    else:
+        fs.write_text(f"{table}/_landed_done/{key}", "")
+    return done
 
 
 # ---------------------------------------------------------------- rewriting
@@ -289,8 +327,11 @@ def upsert(spark: SparkSession, new: DataFrame, table: str, layout: Layout = ROL
     Only the day partitions the new rows touch are read and rewritten; a row whose
     shard changed leaves no stale copy, because shards are not folders here.
     Fails when a key appears twice among the new rows.  Returns the new rows as
-    written (checkpointed to the table's staging area) for reuse."""
+    written to the shared work folder, where they are computed once."""
     key = list(layout.key)
+    fresh = new_work_dir(spark, "upsert")
+    new.write.parquet(fresh)
+    new = spark.read.schema(new.schema).parquet(fresh)
     if duplicate_keys(new, key).limit(1).count() > 0:
         raise ValueError("a key appears more than once among the rows to upsert")
     new_parts = with_layout(new, layout)
@@ -301,7 +342,7 @@ def upsert(spark: SparkSession, new: DataFrame, table: str, layout: Layout = ROL
     kept = old.join(new_parts, null_safe_keys(old, new_parts, key), "left_anti")
     merged = kept.unionByName(new_parts.select(*kept.columns))
     if layout.grain == "day":
-        merged = merged.repartition("time_part").sortWithinPartitions("shard_key", *key)
+        merged = merged.hint("rebalance", "time_part").sortWithinPartitions("shard_key", *key)
     overwrite_partitions(merged, table, layout)
     return new
 
