@@ -157,6 +157,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pa.Table:
+    """The most frequent of ``counts`` (word, n), at most ``most``, from the most frequent on.
+
+    Words are taken by levels of frequency, each about 1.6 % above the next, and
+    a level only as a whole, so no task ever sorts them all.
+    """
+    level = F.floor(F.log("n") * 64)
+    total, least = 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return counts.where(level >= least if least is not None else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", states: int = 12, rounds: int = 2) -> DataFrame:
     """The rows of ``docs`` without their text, scored by a model of the texts where ``learn_from`` holds.
 
@@ -169,9 +185,9 @@ def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", states:
     training = docs.where(learn_from).select(F.col(text).cast("string").alias("text"))
     counts = written(word_counts(training), "word-counts")
     tokens, types = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    top = frequent_words(counts.where(F.col("word") != END), KNOWN_WORDS)
     ends = counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
-    known_words = top.column("word").combine_chunks().cast(pa.large_string())
+    known_words = pa.array(top.column("word").to_pylist(), pa.large_string())
     known_counts = top.column("n").to_numpy().astype(np.float64)
     own = min(SYMBOLS, len(known_words))
     # Symbols: words with own emissions, then the end of a text, then every other word.
