@@ -66,12 +66,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
     plain = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PATTERNS))
 
-    def places(spans):
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    def places(spans: Column | str) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERNS),
+        *(count(kind).alias(f"n_{kind}") for kind in secrets.PATTERNS),
         digest(places(plain)).alias("base_sha256"),
         F.array_join(places("secrets"), ",").alias("spans"),
     )
