@@ -8,19 +8,21 @@ returns the resulting table read back, so the answer is the stored state.
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from perfroll.functions.expressions import null_safe_keys, time_bin, utc_day
+from perfroll.operators.merge import coarsen_time
 from perfroll.operators.rollup import metric_rollup
-from perfroll.schemas import NARROW, ROLLUP, ROLLUP_KEY, WIDE, names
-from perfroll.session import new_work_dir, use_utc
+from perfroll.schemas import NARROW, ROLLUP, ROLLUP_KEY, WIDE, as_nullable, names
+from perfroll.session import new_work_dir, use_utc, written
 from perfroll.sources import catalog, store
 from perfroll.sources.landed import read_landed, table_path
-from perfroll.sources.store import RAW_NARROW, RAW_WIDE, ROLLUP_1M
+from perfroll.sources.store import RAW_NARROW, RAW_WIDE, ROLLUP_1M, Layout
 from perfroll.sources.tables import insert_partial
 from perfroll.streaming.flows import StandingRollup
 from perfroll.streaming.ingest import ingest_batch, read_quarantine
@@ -55,9 +57,9 @@ def record_options(spark: SparkSession, data_dir: str, table_path: str, table: s
         fs.write_text(target, json.dumps(p.asDict()))
 
 
-def ingest_landed(spark: SparkSession, data_dir: str, name: str, work: str) -> tuple[str, str]:
+def ingest_landed(spark: SparkSession, data_dir: str, name: str, work: str, layout: Layout | None = None) -> tuple[str, str]:
     """Batch ingest of a landed raw table into ``work``; returns (table, quarantine) paths."""
-    layout = LAYOUTS[name]
+    layout = layout or LAYOUTS[name]
     table, quarantine = f"{work}/{name}", f"{work}/{name}_quarantine"
     shard = shard_of(spark, data_dir, name)
 
@@ -68,12 +70,12 @@ def ingest_landed(spark: SparkSession, data_dir: str, name: str, work: str) -> t
     return table, quarantine
 
 
-def load_rollup_table(spark: SparkSession, data_dir: str, work: str) -> str:
-    """Store the existing rollup as a keyed table laid out by day; returns its path."""
+def load_rollup_table(spark: SparkSession, data_dir: str, work: str, layout: Layout = ROLLUP_1M) -> str:
+    """Store the existing rollup as a keyed table, laid out by day if not told otherwise; returns its path."""
     sink = f"{work}/perf_rollup_1m"
 
     def publish(rows: DataFrame, key: str) -> None:
-        store.append_batch(spark, store.with_layout(rows, ROLLUP_1M), sink, ROLLUP_1M, key)
+        store.append_batch(spark, store.with_layout(rows, layout), sink, layout, key)
 
     store.append_landed(spark, table_path(data_dir, "perf_rollup_1m"), ROLLUP_1M.schema, sink, publish)
     return sink
@@ -193,8 +195,6 @@ def expire_perf_rollup_1m(spark: SparkSession, data_dir: str, as_of: datetime =
 def expiry_preview(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per table with data and a ttl: cutoff, rows, rows that would expire, oldest kept time."""
     use_utc(spark)
-    from datetime import timedelta
-
     ttls = {
         r.table_name: r.ttl_seconds
         for r in catalog.retention_policies(read_landed(spark, data_dir, "table_options"))
@@ -237,6 +237,91 @@ def compact_perf_rollup_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_table(spark, sink, ROLLUP_1M)
 
 
+def nightly_table_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 11, 10, 12, 30)) -> DataFrame:
+    """Expire and compact all stored tables by their declared options; one row per table and partition."""
+    use_utc(spark)
+    work = new_work_dir(spark, "nightly_table_maintenance")
+    policies = {r.table_name: r for r in retention_policies(spark, data_dir).where(F.col("table_name").isin(*LAYOUTS)).collect()}
+    report = None
+    for name, usual in LAYOUTS.items():
+        p = policies.get(name)
+        layout = replace(usual, grain=p and p.window_seconds or 86400)
+        table = load_rollup_table(spark, data_dir, work, layout) if usual is ROLLUP_1M else ingest_landed(spark, data_dir, name, work, layout)[0]
+        done = store.maintain(spark, table, layout, p and p.ttl_seconds, as_of, p and p.max_file_bytes or 2 * 1024**3)
+        done = done.select(F.lit(name).alias("table_name"), "*")
+        report = done if report is None else report.unionByName(done)
+    return report
+
+
+def merge_expired_minutes(spark: SparkSession, minutes: str, hours: str, minute_ttl: int | None, hour_ttl: int | None, as_of: datetime) -> None:
+    """Turn the minutes of every hour that is wholly past ``minute_ttl`` into a row of the keyed table ``hours``.
+
+    Minutes go only once their hours are stored, so a run that stopped can be
+    repeated; a further run finds nothing to do.
+    """
+    if minute_ttl is not None:
+        cutoff = (as_of - timedelta(seconds=minute_ttl)).replace(minute=0, second=0, microsecond=0)
+        expired = store.read_table(spark, minutes, ROLLUP_1M).where(F.col("time") < store.instant(cutoff))
+        store.upsert(spark, coarsen_time(expired, 3600), hours, ROLLUP_1M)
+        store.expire(spark, minutes, ROLLUP_1M, 0, cutoff)
+    if hour_ttl is not None:
+        store.expire(spark, hours, ROLLUP_1M, hour_ttl, as_of)
+
+
+def tiered_retention_rollup(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2027, 5, 8, 13, 30)) -> DataFrame:
+    """The rollup with minutes past their retention merged into hours, each kept for its declared time."""
+    use_utc(spark)
+    work = new_work_dir(spark, "tiered_retention_rollup")
+    minutes, hours = load_rollup_table(spark, data_dir, work), f"{work}/perf_rollup_1h"
+    ttls = [policy(spark, data_dir, name).ttl_seconds for name in ("perf_rollup_1m", "perf_rollup_1h")]
+    merge_expired_minutes(spark, minutes, hours, *ttls, as_of)
+    tiers = [store.read_table(spark, table, ROLLUP_1M).select(F.lit(width).alias("width"), "*") for width, table in (("1m", minutes), ("1h", hours))]
+    return tiers[0].unionByName(tiers[1])
+
+
+def rebalance_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the raw timings table to shard ranges that hold about equally many rows; returns the new ranges.
+
+    The new rules are kept beside the table in the form of the declared ones.
+    The table's partitions are swapped once all their new files are complete.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "rebalance_shards")
+    table, _ = ingest_landed(spark, data_dir, "page_timings", work)
+    shards = read_landed(spark, data_dir, "partition_rules").where(F.col("table_name") == "page_timings").count()
+    bounds = written(catalog.balanced_bounds(store.read_table(spark, table, RAW_NARROW), "page_timings", shards), "balanced-bounds")
+    if bounds.take(1):
+        store.check_idle(spark, table)
+        catalog.rule_texts(bounds).write.parquet(f"{work}/partition_rules.parquet")
+        rules = catalog.shard_bounds(read_landed(spark, work, "partition_rules"))
+        rows = store.read_table(spark, table, RAW_NARROW, with_parts=True).withColumn("shard_id", catalog.shard_expression(rules, "page_timings"))
+        order = ["time_part", "shard_id", "time"]
+        store.overwrite_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), table, RAW_NARROW)
+    held = store.read_table(spark, table, RAW_NARROW).groupBy("shard_id").agg(F.count("*").alias("rows"))
+    return bounds.join(held, "shard_id").select("shard_id", "lower_bound", "upper_bound", "rows")
+
+
+def ingest_round(spark: SparkSession, landing: str, table: str, quarantine: str, shard: Column, ledger: str, number: int) -> None:
+    """Offer a landing folder to the raw timings table and enter in ``ledger`` what this round (from 1 on) added per day.
+
+    A round that stopped is repeated under its number: the table takes each
+    landed file once, and the entry compares it with the round before.
+    """
+    store.append_landed(spark, landing, NARROW, table, lambda rows, key: ingest_batch(spark, rows, table, RAW_NARROW, shard, quarantine, key))
+
+    def by_day(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(utc_day("time").alias("day")).agg(F.count("*").alias(name))
+
+    landed = by_day(spark.read.schema(as_nullable(NARROW)).parquet(landing).where(F.col("time").isNotNull()), "landed_rows")
+    found = landed.join(by_day(store.read_table(spark, table, RAW_NARROW), "stored_rows"), "day", "left").fillna(0, "stored_rows")
+    if number > 1:
+        found = found.join(spark.read.parquet(f"{ledger}/round={number - 1}").select("day", F.col("stored_rows").alias("earlier")), "day", "left")
+    else:
+        found = found.withColumn("earlier", F.lit(0))
+    appended = F.col("stored_rows") - F.coalesce("earlier", F.lit(0))
+    found.select("day", "landed_rows", appended.cast("bigint").alias("appended_rows"), "stored_rows").write.mode("overwrite").parquet(f"{ledger}/round={number}")
+
+
 # ------------------------------------------------------------------ catalog reports
 
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Work folders that this process has named; only what lies below them may be removed.
+OWN_FOLDERS: set[str] = set()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,4 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, below the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/perfroll/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/perfroll/{label}-{uuid.uuid4().hex[:12]}"
+    OWN_FOLDERS.add(path)
+    return path
+
+
+def is_own(path: str) -> bool:
+    """Whether ``path`` lies in a work folder of this run."""
+    return any(path.startswith(f"{folder}/") for folder in OWN_FOLDERS)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, written below the shared work folder and read back."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,10 +9,11 @@ join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perfroll.functions.expressions import stripped
+from perfroll.session import written
 
 # Seconds per duration unit; a month is 30.44 days and a year 365.25 days.
 DURATION_UNITS = {
@@ -173,3 +174,35 @@ def shard_expression(bounds: DataFrame, table: str, key: str = "shard_key") -> C
     return expr.otherwise(
         F.raise_error(F.concat(F.lit(f"no partition rule of {table} holds shard_key "), k.cast("string")))
     ).cast("int")
+
+
+def balanced_bounds(rows: DataFrame, table: str, shards: int, key: str = "shard_key") -> DataFrame:
+    """Bounds, in the form of ``shard_bounds``, of at most ``shards`` ranges of about equally many ``rows``.
+
+    A key with b rows below it, out of N, falls into slot floor(shards * b / N),
+    and the keys of one slot form a shard.  Keys are counted first and summed up
+    range by range, so no task holds them all.  A null key is below every other.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("n")).repartitionByRange(key).withColumn("part", F.spark_partition_id())
+    counts = written(counts, "shard-key-counts")
+    upto = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each range, so a single window over them stays small.
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n")).select("part", upto(Window.orderBy("part")).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    placed = counts.withColumn("below", upto(Window.partitionBy("part").orderBy(key))).join(parts, "part")
+    slot = F.expr(f"{int(shards)} * (before + below) div total")
+    slots = placed.groupBy(slot.alias("slot")).agg(F.min(key).alias("low"))
+    order = Window.orderBy("slot")
+    number = F.row_number().over(order) - 1
+    return slots.select(
+        F.lit(table).alias("table_name"),
+        number.cast("int").alias("shard_id"),
+        F.when(number > 0, F.col("low")).alias("lower_bound"),
+        F.lead("low").over(order).alias("upper_bound"),
+    )
+
+
+def rule_texts(bounds: DataFrame, key: str = "shard_key") -> DataFrame:
+    """Bounds as declared rules (table_name, rule_no, rule_text), the inverse of ``shard_bounds``."""
+    low, high = (F.concat(F.lit(f"{key} {sign} "), F.col(c).cast("string")) for sign, c in ((">=", "lower_bound"), ("<", "upper_bound")))
+    text = F.concat_ws(" AND ", low, high)
+    return bounds.select("table_name", F.col("shard_id").alias("rule_no"), F.when(text == "", "true").otherwise(text).alias("rule_text"))

@@ -26,11 +26,15 @@ Rewrites
     they are.  There is no multi-writer transaction; one writer per table.
 
 Expiry
-    ``expire`` records a retention cutoff in ``_retention/`` and rewrites the
-    partition holding the cutoff.  Partitions wholly before the cutoff are
-    hidden from every read by partition pruning.  This library never deletes
-    table data it did not write in the same run, so freeing the storage of
-    fully expired partitions is left to the storage's own lifecycle rules.
+    ``expire`` records a retention cutoff in ``_retention/``, which hides older
+    rows from every read, and rewrites the partition holding the cutoff.  The
+    files of wholly expired partitions are deleted where the table was made in
+    the same run.  This library never deletes anything else, so in older tables
+    they stay hidden until the storage's own lifecycle rules free them.
+
+Compaction
+    ``compact`` rewrites only the partitions that hold more files than they need.
+    Neither it nor ``expire`` runs while a standing flow uses the table.
 """
 
 from __future__ import annotations
@@ -40,16 +44,16 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perfroll.functions.expressions import day_part, hour_part, null_safe_keys
+from perfroll.functions.expressions import day_part, hour_part, null_safe_keys, time_bin
 from perfroll.schemas import NARROW, ROLLUP, ROLLUP_KEY, WIDE, as_nullable, names
-from perfroll.session import new_work_dir
+from perfroll.session import is_own, new_work_dir, written
 
 
 @dataclass(frozen=True)
@@ -57,12 +61,14 @@ class Layout:
     """How a table is stored: schema, time partition grain, shard folders and key."""
 
     schema: T.StructType
-    grain: str = "hour"  # "hour" or "day": the time_part folder
+    grain: str | int = "hour"  # the time_part folder: "hour", "day", or a width in seconds
     shard_folders: bool = True  # shard_id is a partition folder (raw tables)
     key: tuple = ()  # primary key of a keyed table, with time
     extra: tuple = field(default_factory=tuple)  # stored extra columns, e.g. ("shard_id",)
 
     def part_expr(self, c: Column | str = "time") -> Column:
+        if isinstance(self.grain, int):
+            return F.date_format(time_bin(c, self.grain), "yyyy-MM-dd'T'HH.mm.ss")
         return hour_part(c) if self.grain == "hour" else day_part(c)
 
     @property
@@ -149,6 +155,10 @@ def _arrow_fs(path: str):
 # ---------------------------------------------------------------- reading
 
 
+def instant(utc: datetime) -> Column:
+    return F.lit(utc.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
 def retention_cutoff(spark: SparkSession, table: str):
     """Latest retention cutoff recorded for a table, or None."""
     fs = _FS(spark, table)
@@ -158,10 +168,11 @@ def retention_cutoff(spark: SparkSession, table: str):
     return max(datetime.fromisoformat(c.replace("_", ":")) for c in cuts)
 
 
-def read_table(spark: SparkSession, table: str, layout: Layout, with_parts: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, table: str, layout: Layout, with_parts: bool = False, with_files: bool = False) -> DataFrame:
     """Rows of a stored table in the declared schema, expired rows hidden.
 
-    With ``with_parts`` the stored partition columns come along."""
+    With ``with_parts`` the stored partition columns come along, with
+    ``with_files`` also ``file``, the path and size of each row's file."""
     fields = list(as_nullable(layout.schema).fields)
     fields += [T.StructField("shard_id", T.IntegerType())] if "shard_id" in layout.extra else []
     fields += [T.StructField("time_part", T.StringType())]
@@ -174,25 +185,16 @@ def read_table(spark: SparkSession, table: str, layout: Layout, with_parts: bool
         df = spark.read.schema(schema).parquet(table)
     cut = retention_cutoff(spark, table)
     if cut is not None:
-        cut_lit = F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+        cut_lit = instant(cut)
         df = df.where((F.col("time_part") >= layout.part_expr(cut_lit)) & (F.col("time") >= cut_lit))
     cols = names(layout.schema) + list(layout.extra)
     if with_parts:
         cols += [c for c in layout.partition_cols if c not in cols]
+    if with_files:
+        cols.append(F.struct("_metadata.file_path", "_metadata.file_size").alias("file"))
     return df.select(*cols)
 
 
-def time_filter(df: DataFrame, layout: Layout, lo=None, hi=None) -> DataFrame:
-    """Rows with lo <= time < hi, with the matching time_part filter for pruning."""
-    if lo is not None:
-        lo_c = F.lit(lo).cast("timestamp")
-        df = df.where((F.col("time_part") >= layout.part_expr(lo_c)) & (F.col("time") >= lo_c))
-    if hi is not None:
-        hi_c = F.lit(hi).cast("timestamp")
-        df = df.where((F.col("time_part") <= layout.part_expr(hi_c)) & (F.col("time") < hi_c))
-    return df
-
-
 # ---------------------------------------------------------------- appending
 
 
@@ -329,9 +331,7 @@ def upsert(spark: SparkSession, new: DataFrame, table: str, layout: Layout = ROL
     Fails when a key appears twice among the new rows.  Returns the new rows as
     written to the shared work folder, where they are computed once."""
     key = list(layout.key)
-    fresh = new_work_dir(spark, "upsert")
-    new.write.parquet(fresh)
-    new = spark.read.schema(new.schema).parquet(fresh)
+    new = written(new, "upsert")
     if duplicate_keys(new, key).limit(1).count() > 0:
         raise ValueError("a key appears more than once among the rows to upsert")
     new_parts = with_layout(new, layout)
@@ -347,55 +347,114 @@ def upsert(spark: SparkSession, new: DataFrame, table: str, layout: Layout = ROL
     return new
 
 
+#: Tables that each standing flow of this session reads or writes, by the flow's name.
+USED_BY_FLOW: dict[str, tuple[str, ...]] = {}
+
+
+def check_idle(spark: SparkSession, table: str) -> None:
+    """Fails if a running flow uses the table: it would read rewritten files as new ones."""
+    for query in spark.streams.active:
+        if table in USED_BY_FLOW.get(query.name, ()):
+            raise RuntimeError(f"stop flow {query.name} before changing the files of {table}")
+
+
 def expire(spark: SparkSession, table: str, layout: Layout, ttl_seconds: int, as_of: datetime) -> datetime:
     """Apply a retention of ``ttl_seconds`` as of ``as_of``; returns the cutoff.
 
     Rows with time >= cutoff stay.  The partition holding the cutoff is rewritten
-    without its expired rows; older partitions are hidden by the recorded cutoff."""
+    without its expired rows; older ones are dropped."""
+    check_idle(spark, table)
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-    from datetime import timedelta
-
     cutoff = as_of - timedelta(seconds=int(ttl_seconds))
-    cut_lit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-    stored = read_table(spark, table, layout, with_parts=True)
-    boundary = stored.where(F.col("time_part") == layout.part_expr(cut_lit))
-    keep = boundary.where(F.col("time") >= cut_lit)
+    cut_lit = instant(cutoff)
     fs = _FS(spark, table)
-    if fs.exists(table):
-        if keep.limit(1).count() > 0:
-            overwrite_partitions(keep, table, layout)
-        name = cutoff.isoformat().replace(":", "_")
-        marker = f"{table}/_retention/{name}.json"
-        if not fs.exists(marker):
-            fs.write_text(marker, json.dumps({"cutoff": cutoff.isoformat(), "ttl_seconds": int(ttl_seconds)}))
+    if not fs.exists(table):
+        return cutoff
+    first = spark.range(1).select(layout.part_expr(cut_lit)).first()[0]
+    boundary = read_table(spark, table, layout, with_parts=True).where(F.col("time_part") == first)
+    keep = boundary.where(F.col("time") >= cut_lit)
+    kept = bool(keep.take(1))
+    if kept and boundary.where(F.col("time") < cut_lit).take(1):
+        overwrite_partitions(keep, table, layout)
+    marker = f"{table}/_retention/{cutoff.isoformat().replace(':', '_')}.json"
+    if not fs.exists(marker):
+        fs.write_text(marker, json.dumps({"cutoff": cutoff.isoformat(), "ttl_seconds": int(ttl_seconds)}))
+    if is_own(table):
+        for name in fs.list_names(table):
+            part = name.removeprefix("time_part=")
+            if part != name and (part < first or (part == first and not kept)):
+                fs.delete_own(f"{table}/{name}")
     return cutoff
 
 
-def table_bytes(spark: SparkSession, table: str) -> int:
-    root = _FS.local(table)
-    return sum(size for f, size in _FS(spark, table).list_files(table, ".parquet") if "/_" not in f[len(root) :])
+def partition_files(spark: SparkSession, table: str, layout: Layout) -> DataFrame:
+    """(time_part, first_time, rows, files, bytes, largest) of every partition with rows."""
+    rows = read_table(spark, table, layout, with_parts=True, with_files=True)
+    files = rows.groupBy("time_part", "file").agg(F.count("*").alias("rows"), F.min("time").alias("first_time"))
+    size = F.col("file.file_size")
+    return files.groupBy("time_part").agg(
+        F.min("first_time").alias("first_time"),
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("files"),
+        F.sum(size).alias("bytes"),
+        F.max(size).alias("largest"),
+    )
 
 
-def compact(
-    spark: SparkSession, table: str, layout: Layout, max_file_bytes: int, target_file_bytes: int = 256 * 1024**2
-) -> int:
-    """Rewrite each time partition's files into fewer, larger ones; rows are unchanged.
+def compact(spark: SparkSession, table: str, layout: Layout, max_file_bytes: int, target_file_bytes: int = 256 * 1024**2) -> int:
+    """Merge the files of each partition that holds more than it needs; returns how many were rewritten.
 
-    Rows are range-partitioned by (time_part, shards, time) so a hot hour is
-    spread over several tasks and each output file holds rows of one partition.
-    ``maxRecordsPerFile`` is derived from the measured bytes per row so no
-    file exceeds ``max_file_bytes``.  New files are complete before the old ones
-    are swapped out at commit.  Returns the number of tasks used."""
-    df = read_table(spark, table, layout, with_parts=True)
-    total_bytes = table_bytes(spark, table)
-    rows = df.count()
-    if rows == 0:
+    Rows are unchanged, and the files of other partitions stay untouched.  A
+    partition gets one file for each ``target_file_bytes``, filled evenly.  Where
+    a file still exceeds ``max_file_bytes``, its partition is written again with
+    half the rows to a file.  New files are complete before the old ones go."""
+    check_idle(spark, table)
+    if not _FS(spark, table).exists(table):
         return 0
-    per_row = max(1.0, total_bytes / rows)
-    max_records = max(1, int(max_file_bytes // (per_row * 1.25)))
-    tasks = max(1, int(total_bytes // min(target_file_bytes, max_file_bytes)) + 1)
-    order = [c for c in ("time_part", "shard_id") if c in df.columns] + ["time"]
-    out = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    overwrite_partitions(out, table, layout, max_records=max_records)
-    return tasks
+    needed = F.ceil(F.col("bytes") / min(target_file_bytes, max_file_bytes))
+    wrong, most_rows, last, changed = F.col("files") > needed, None, False, set()
+    while True:
+        chosen = written(partition_files(spark, table, layout).where(wrong | (F.col("largest") > max_file_bytes)).withColumn("needed", needed), "partition-files")
+        parts = [r.time_part for r in chosen.select("time_part").collect()]
+        if not parts or last:
+            return len(changed)
+        changed.update(parts)
+        rows = read_table(spark, table, layout, with_parts=True).where(F.col("time_part").isin(parts))
+        place = F.monotonically_increasing_id()
+        rows = rows.withColumn("place", place).join(chosen.select("time_part", "needed"), "time_part").withColumn("place", F.pmod("place", "needed"))
+        order = [c for c in ("time_part", "shard_id") if c in rows.columns] + ["time"]
+        overwrite_partitions(rows.repartition("time_part", "place").sortWithinPartitions(*order), table, layout, max_records=most_rows)
+        # From here on only files above the limit count.
+        wrong, last = F.lit(False), most_rows == 1
+        most_rows = max(1, (most_rows or chosen.agg(F.max("rows")).first()[0]) // 2)
+
+
+def maintain(spark: SparkSession, table: str, layout: Layout, ttl_seconds: int | None, as_of: datetime, max_file_bytes: int) -> DataFrame:
+    """Expire and compact a table stored by a width in seconds; tells what became of each partition.
+
+    Returns window_start, action (dropped, trimmed or kept), and the rows and
+    files before and after."""
+    check_idle(spark, table)
+
+    def state(when: str) -> DataFrame:
+        stats = partition_files(spark, table, layout).select("time_part", time_bin("first_time", layout.grain).alias("window_start"), "rows", "files")
+        return written(stats.toDF("time_part", f"start_{when}", f"rows_{when}", f"files_{when}"), f"partitions-{when}")
+
+    before = state("before")
+    cutoff = None if ttl_seconds is None else instant(expire(spark, table, layout, ttl_seconds, as_of))
+    compact(spark, table, layout, max_file_bytes)
+    start = F.col("start_before")
+    action = F.lit("kept")
+    if cutoff is not None:
+        end = F.timestamp_micros(F.unix_micros(start) + layout.grain * 1_000_000)
+        action = F.when(end <= cutoff, "dropped").when(start < cutoff, "trimmed").otherwise("kept")
+    none = F.lit(0).cast("bigint")
+    return before.join(state("after"), "time_part", "left").select(
+        start.alias("window_start"),
+        action.alias("action"),
+        "rows_before",
+        F.coalesce("rows_after", none).alias("rows_after"),
+        "files_before",
+        F.coalesce("files_after", none).alias("files_after"),
+    )
