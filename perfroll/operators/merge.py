@@ -52,33 +52,27 @@ def merged_states(rollup: DataFrame, keys: list[str]) -> DataFrame:
     return S.merge_exploded(buckets, [*keys, "metric"])
 
 
-def _extremes(rollup: DataFrame, keys: list[str]) -> DataFrame:
-    aggs = []
-    for m in METRICS:
-        aggs += [F.max(f"max_{m}").alias(f"max_{m}"), F.min(f"min_{m}").alias(f"min_{m}")]
-    return rollup.groupBy(*keys).agg(*aggs, F.max("shard_key").alias("shard_key"))
-
-
 def coarsen(rollup: DataFrame, keys: list[str], time_expr: Column | None) -> DataFrame:
     """Merge stored rows per ``keys`` (and a coarser time): states, extremes, shard_key.
 
-    Two aggregations run side by side and are joined on the group key: the
-    extremes (one hash aggregate) and the merged states, pivoted back to one
-    column per metric.  Both sides are one row per group."""
+    Extremes and shard_key travel along with the buckets of the states, so the
+    stored rows are read once and nothing is joined."""
     base = rollup if time_expr is None else rollup.withColumn("time", time_expr)
     group = [*keys, "time"]
-    ext = _extremes(base, group)
-    states = merged_states(base, group)
-    pivoted = states.groupBy(*group).agg(
-        *[F.first(F.when(F.col("metric") == m, S.encode_state(F.col("state"))), ignorenulls=True).alias(f"{m}_state") for m in METRICS]
-    )
-    from perfroll.functions.expressions import null_safe_keys
-
-    j = ext.join(pivoted, null_safe_keys(ext, pivoted, group), "left")
-    cols = [ext[k] for k in keys]
-    for m in METRICS:
-        cols += [pivoted[f"{m}_state"], ext[f"max_{m}"], ext[f"min_{m}"]]
-    return j.select(*cols, ext["shard_key"], ext["time"])
+    cells = [F.struct(F.lit(m).alias("metric"), S.decode_state(c).alias("s"), F.col(f"max_{m}").alias("high"), F.col(f"min_{m}").alias("low")) for m, c in state_columns().items()]
+    carried = [F.max("high").alias("high"), F.min("low").alias("low"), F.max("shard_key").alias("shard_key")]
+    buckets = base.select(*group, "shard_key", F.inline(F.array(*cells)))
+    buckets = buckets.select(*group, "shard_key", "metric", "high", "low", F.col("s.level").alias("level"), F.inline_outer("s.buckets"))
+    counted = buckets.groupBy(*group, "metric", "level", "i").agg(F.sum("n").alias("n"), *carried)
+    entry = F.when(F.col("i").isNotNull(), F.struct("level", "i", "n"))
+    entries = counted.groupBy(*group, "metric").agg(F.collect_list(entry).alias("_e"), *carried)
+    lifted, top = S.lift_entries(F.col("_e"))
+    kept = [*group, "metric", "high", "low", "shard_key"]
+    states = S.finish_states(entries.select(*kept, lifted.alias("_b"), top.alias("_l")), {"state": ("_b", "_l")}, keep=kept)
+    states = states.withColumn("state", S.encode_state(F.col("state")))
+    wide = [F.max(F.when(F.col("metric") == m, F.col(c))).alias(name) for m in METRICS for c, name in (("state", f"{m}_state"), ("high", f"max_{m}"), ("low", f"min_{m}"))]
+    merged = states.groupBy(*group).agg(*wide, F.max("shard_key").alias("shard_key"))
+    return merged.select(*keys, *(c for c in merged.columns if c not in group), "time")
 
 
 def coarsen_time(rollup: DataFrame, width_seconds: int) -> DataFrame:
