@@ -85,7 +85,7 @@ def write_archive(pages: DataFrame, key: str = "page_id", url: str = "url", body
     The payload is the body in UTF-8; a null body is empty, a null address too.
     Of equal payloads of at least ``LEAST_REVISIT_BYTES`` that with the largest
     key is stored, the others refer to it; repeated rows with that key are all
-    stored.  Keys must not be null.
+    stored.  A row with a null key has a record too, but no other refers to it.
     """
     text = F.coalesce(F.col(f"`{body}`").cast("string"), F.lit(""))
     rows = pages.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{url}`").cast("string"), F.lit("")).alias("url"), text.alias("body"))

@@ -1,21 +1,14 @@
-"""Intermediate tables in the shared work folder."""
+"""Intermediate tables in the shared work folder, and column names that are still free.
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-from perfroll.session import new_work_dir
+Later steps read such tables' files, so a lost executor costs a reread and never
+a recomputation of the whole lineage.
+"""
 
+from __future__ import annotations
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once, written below the shared checkpoint folder and read back.
+from perfroll.session import written
 
-    Later steps read the files, so a lost executor costs a reread and never a
-    recomputation of the whole lineage.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_name", "written"]
 
 
 def free_name(wanted: str, taken) -> str:

@@ -41,3 +41,11 @@ def test_empty_table(spark):
 def test_neighbours_are_read_together():
     places = [(0, 10), (10, 10), (archive.GAP_BYTES + 30, 5), (archive.GAP_BYTES + 35, archive.FETCH_BYTES), (archive.FETCH_BYTES * 3, 1)]
     assert list(archive.fetches(places)) == [(0, 2), (2, 3), (3, 4), (4, 5)]
+
+
+def test_rows_without_a_key(spark):
+    long = "x" * archive.LEAST_REVISIT_BYTES
+    pages = spark.createDataFrame([(None, "a", long), (1, "b", long), (None, "c", "short"), (None, "d", 2 * long), (None, "e", 2 * long)], "page_id long, url string, html string")
+    found = {r.url: (r.record_type, r.refers_to, len(r.payload)) for r in archive.read_records(archive.write_archive(pages)).collect()}
+    size = len(long)
+    assert found == {"a": ("revisit", 1, 0), "b": ("response", None, size), "c": ("response", None, 5), "d": ("response", None, 2 * size), "e": ("response", None, 2 * size)}
