@@ -5,7 +5,7 @@ paragraphs, or the whole text of a licence file, so headers match however they a
 wrapped.  Notices are compared with usual notices and with full licence texts
 (``licence_texts``) by the cosine of their TF-IDF vectors.  A file without a notice
 of its own has the licence of the nearest directory above it that holds a licence
-file.
+file, even if that file's licence is unknown.
 """
 
 from __future__ import annotations
@@ -105,9 +105,10 @@ def find_licences(files: DataFrame, path: str = "path", text: str = "text", leas
     """(path, licence, score, found_in) for every different path of ``files``.
 
     ``found_in`` is the file's own path or the directory it inherits from; all
-    three are null where there is no licence.  The most similar template wins,
-    then the last identifier in the alphabet.  Rows of one path are one file.  A
-    null path inherits nothing; null and empty texts have no notice.
+    three are null where there is no licence.  Where that is a licence file like
+    no template, only ``licence`` and ``score`` are null.  The most similar
+    template wins, then the last identifier in the alphabet.  Rows of one path are
+    one file.  A null path inherits nothing; null and empty texts have no notice.
     """
     body, name = F.col(f"`{text}`"), F.regexp_extract(F.col("path"), r"[^/]*$", 0)
     rows = files.select(F.col(f"`{path}`").alias("path"), body.alias("text")).withColumn("is_licence", F.coalesce(name.rlike(LICENCE_FILES), F.lit(False)))
@@ -124,7 +125,8 @@ def find_licences(files: DataFrame, path: str = "path", text: str = "text", leas
     own = marked.select("path", "is_licence", "notice").join(named, "notice").select("path", "is_licence", F.struct("score", "licence").alias("own"))
     tag = F.regexp_replace(F.regexp_extract("text", TAG, 1), r"(-only|-or-later|\+)$", "")
     tagged = marked.select("path", "is_licence", F.struct(F.lit(1.0).alias("score"), tag.alias("licence")).alias("own")).where("own.licence <> ''")
-    own = written(own.union(tagged).groupBy("path", "is_licence").agg(F.max("own").alias("own")), "files-with-notices")
+    unknown = rows.where("is_licence").select("path", "is_licence", F.lit(None).cast(own.schema["own"].dataType).alias("own"))
+    own = written(own.union(tagged).union(unknown).groupBy("path", "is_licence").agg(F.max("own").alias("own")), "files-with-notices")
 
     def directory(of: Column) -> Column:
         return F.regexp_extract(of, r"^(.*)/[^/]*$", 1)
@@ -139,6 +141,6 @@ def find_licences(files: DataFrame, path: str = "path", text: str = "text", leas
     found = paths.withColumn("directory", directory(F.col("path"))).join(nearest, "directory", "left")
     own = own.select(F.col("path").alias("own_path"), F.lit(True).alias("noticed"), "own")
     found = found.join(own, F.col("path").eqNullSafe(F.col("own_path")), "left")
-    best = F.coalesce("own", F.when(F.col("path").isNotNull(), F.col("nearest.given")))
+    best = F.when(F.col("noticed"), F.col("own")).when(F.col("path").isNotNull(), F.col("nearest.given"))
     source = F.when(F.col("noticed"), F.col("path")).when(F.col("path").isNotNull(), F.col("nearest.above"))
     return found.select(F.col("path").alias(path), best["licence"].alias("licence"), best["score"].alias("score"), source.alias("found_in"))

@@ -28,8 +28,8 @@ def test_notices_and_inheritance(spark):
         "a/x.py": ("GPL-3.0", "a"),
         "a/y.py": ("Apache-2.0", "a/y.py"),
         "a/COPYING.txt": ("GPL-3.0", "a/COPYING.txt"),
-        "a/b/c/z.py": ("GPL-3.0", "a"),
-        "a/b/LICENSE": ("GPL-3.0", "a"),
+        "a/b/c/z.py": (None, "a/b"),
+        "a/b/LICENSE": (None, "a/b/LICENSE"),
         "ab/w.py": ("MIT", ""),
         "ab/v.py": ("MIT", ""),
         "/abs/q.py": ("MIT", ""),
