@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,8 +28,12 @@ PATTERNS = {
 }
 #: What structure confirms: signed tokens and encoded keys.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([^-]+)-----END \1PRIVATE KEY-----")
+#: Where base64 may begin a key: a DER sequence or the name of OpenSSH's format.
+BEGINNING = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)(?=[A-Za-z0-9+/_-]{40})")
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: What stands between two lines of one key: line breaks, also escaped ones, and the marks of strings and comments.
+GAP = re.compile(r"""(?:\\+[nrt]|["']\s*\+\s*["']|[\s"',;#*>\\])+""")
 HEXED = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
 KINDS = (*PATTERNS, "signed_token", "key")
 #: Only texts in which this occurs can hold any of the above.
@@ -89,6 +94,44 @@ def is_key(data: bytes) -> bool:
     return tags is not None and tags.count(0x30) <= len(tags) - 2 and bool({0x02, 0x03, 0x04} & set(tags[1:]))
 
 
+def key_size(data: bytes) -> int:
+    """Bytes that the key beginning with ``data`` takes; more than ``data`` has if its lengths are still to come."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at : at + 4])
+        keys, at = int.from_bytes(data[at : at + 4]), at + 4
+        for _ in range(min(keys, 16) + 1):
+            at += 4 + int.from_bytes(data[at : at + 4])
+        return at
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width]) if width else data[1])
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every base64 key, on one line or wrapped over several."""
+    done = 0
+    for m in BEGINNING.finditer(text):
+        if m.start() < done:
+            continue
+        # The key's own lengths tell how many of the following lines belong to it.
+        line = ENCODED.match(text, m.start())
+        lines, have, wanted = [line[0]], len(line[0].rstrip("=")), 0
+        while not line[0].endswith("="):
+            if have * 3 // 4 >= wanted:
+                wanted = key_size(decoded("".join(lines)[: have // 4 * 4]))
+            gap = GAP.match(text, line.end())
+            following = gap and ENCODED.match(text, gap.end())
+            if have * 3 // 4 >= wanted or wanted > len(text) or not following:
+                break
+            line = following
+            lines.append(line[0])
+            have += len(line[0].rstrip("="))
+        if is_key(decoded("".join(lines))):
+            done = line.end()
+            yield m.start(), done
+
+
 def is_signed_header(text: str) -> bool:
     """Whether this encodes a JSON object that names an algorithm."""
     try:
@@ -103,8 +146,9 @@ def find_in(text: str) -> list[tuple[int, int, int]]:
     found = {(m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(PATTERNS.values()) for m in pattern.finditer(text) if len(m[group]) >= least}
     signed, key = len(PATTERNS), len(PATTERNS) + 1
     found |= {(m.start(), signed, m.end()) for m in SIGNED.finditer(text) if is_signed_header(m[1])}
-    found |= {(m.start(), key, m.end()) for m in ARMOURED.finditer(text) if is_key(decoded(m[2]))}
-    found |= {(m.start(), key, m.end()) for m in ENCODED.finditer(text) if is_key(decoded(m[0]))}
+    armoured = [m.span() for m in ARMOURED.finditer(text) if is_key(decoded(GAP.sub("", m[2])))]
+    found |= {(i, key, j) for i, j in armoured}
+    found |= {(i, key, j) for i, j in encoded_keys(text) if not any(a < i < b for a, b in armoured)}
     found |= {(m.start(), key, m.end()) for m in HEXED.finditer(text) if is_key(bytes.fromhex(m[0]))}
     return sorted(found)
 

@@ -64,5 +64,26 @@ def test_spans(spark):
     assert [s for s in found[9] if s[0] == "key"] == [("key", 0, 2 * len(KEY))]
 
 
+def test_keys_over_several_lines():
+    lines = re.findall(".{1,64}", b64(KEY))
+    opened = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4) + x for x in (b"none", b"none", b"")) + (1).to_bytes(4)
+    opened += b"".join(len(x).to_bytes(4) + x for x in (b"made up" * 7, b"for the test" * 12))
+    armour = "-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"
+    for before, key, after in [
+        ('{"private_key": "', "\\n".join(armour), '\\n", "id": 1}'),
+        ("KEY='", "\\\\n".join(armour), "'"),
+        ('key = "', '\\n" +\n    "'.join(armour), '";'),
+        ("a key:\n", "\n".join(lines), "\nend\nof it"),
+        ("key: |\n  ", "\r\n  ".join(lines), "\r\nother: 1"),
+        ('"', "\\n".join(lines), '\\nend"'),
+        ("", "\n".join(re.findall(".{1,70}", b64(opened))), "\nend"),
+        ("", b64(KEY), "\n" + "A" * 64),
+    ]:
+        found = [(i, j) for i, k, j in secrets.find_in(before + key + after) if secrets.KINDS[k] == "key"]
+        assert found == [(len(before), len(before + key))], key
+    broken = "\n".join([*lines[:2], *lines[3:]])
+    assert not [k for _, k, _ in secrets.find_in(broken) if secrets.KINDS[k] == "key"]
+
+
 def test_empty_table(spark):
     assert secrets.find_secrets(spark.createDataFrame([], "text string")).collect() == []
