@@ -31,11 +31,15 @@ END = ""
 
 @dataclass
 class Model:
-    """First-state, transition[from, to] and emission[symbol, state] probabilities."""
+    """First-state, transition[from, to] and emission[symbol, state] probabilities.
+
+    For expected counts, ``fit`` is the log-likelihood of what was counted.
+    """
 
     first: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
+    fit: float = 0.0
 
 
 def by_length(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,11 +68,17 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> Mo
     """Baum-Welch counts of first states, transitions and emissions over all sequences."""
     _, starts, alive = by_length(bounds)
     states = len(model.first)
-    ahead, scales = [], []
+    ones = np.ones((states, 1))
+    ahead, seen, scales = [], [], []
     for t, n in enumerate(alive):
-        now = (np.broadcast_to(model.first, (n, states)) if t == 0 else ahead[-1][:n] @ model.moves) * model.emits[symbols[starts[:n] + t]]
-        scales.append(now.sum(axis=1, keepdims=True))
-        ahead.append(now / scales[-1])
+        seen.append(model.emits.take(symbols[starts[:n] + t], axis=0))
+        now = (model.first if t == 0 else ahead[-1][:n] @ model.moves) * seen[-1]
+        scales.append(now @ ones)
+        # Dividing both by the scale here saves doing so on the way back.
+        share = 1 / scales[-1]
+        now *= share
+        seen[-1] *= share
+        ahead.append(now)
     moves, chosen, weights = np.zeros((states, states)), [], []
     behind = np.ones((0, states))
     for t in range(len(alive) - 1, -1, -1):
@@ -76,18 +86,19 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> Mo
         here = np.ones((n, states))
         if len(behind):
             m = len(behind)
-            later = behind * model.emits[symbols[starts[:m] + t + 1]] / scales[t + 1]
+            later = behind * seen[t + 1]
             moves += ahead[t][:m].T @ later
-            here[:m] = later @ model.moves.T
+            np.matmul(later, model.moves.T, out=here[:m])
         behind = here
         chosen.append(symbols[starts[:n] + t])
         weights.append(ahead[t] * behind)
     emits = np.zeros(model.emits.shape)
     if chosen:
-        ids, shares = np.concatenate(chosen), np.concatenate(weights)
+        ids, shares = np.concatenate(chosen), np.concatenate(weights).T.copy()
         for k in range(states):
-            emits[:, k] = np.bincount(ids, shares[:, k], len(emits))
-    return Model(weights[-1].sum(axis=0) if weights else np.zeros(states), moves * model.moves, emits)
+            emits[:, k] = np.bincount(ids, shares[k], len(emits))
+    fit = float(sum(np.log(s).sum(dtype=np.float64) for s in scales))
+    return Model(weights[-1].sum(axis=0) if weights else np.zeros(states), moves * model.moves, emits, fit)
 
 
 def model_from(counts: Model, shares: np.ndarray, prior: float = 50.0) -> Model:
@@ -106,41 +117,46 @@ def cut_runs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.append(np.repeat(bounds[:-1], counts) + inside, len(symbols))
 
 
-def train(texts: DataFrame, shares: np.ndarray, states: int, rounds: int, sample: int = 1000) -> Model:
-    """A model of the ``symbols`` of ``texts``.
+def train(texts: DataFrame, shares: np.ndarray, states: int, least_gain: float = 0.001) -> Model:
+    """A model of the ``symbols`` of ``texts``, from random starting values.
 
-    Starting values come from ``sample`` texts' beginnings, chosen by hash;
-    every one of the ``rounds`` that follow covers all texts.
+    Every round covers all texts.  The last is the one that raises their
+    log-likelihood by no more than this share of it, and by no more than the round
+    before: early rounds can gain little until the states begin to differ.
     """
     random = np.random.default_rng(7)
     near = np.full((states, states), 0.05 / max(1, states - 1)) + np.eye(states) * 0.95
     emits = shares[:, None] * random.uniform(0.5, 1.5, (len(shares), states))
     model = Model(np.full(states, 1 / states), near / near.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
-    begin = texts.select(F.slice("symbols", 1, 4 * RUN_TOKENS).alias("symbols")).orderBy(F.xxhash64("symbols")).limit(sample).toArrow()
-    if not begin.num_rows:
-        return model
-    runs = cut_runs(begin.column("symbols").combine_chunks())
-    for _ in range(20):
-        model = model_from(expected_counts(*runs, model), shares)
-    for _ in range(rounds):
+    fit, gain = -np.inf, np.inf
+    while True:
 
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            first, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((len(shares), states))
+            fit, first, moves, emits = np.zeros(states), np.zeros(states), np.zeros((states, states)), np.zeros((len(shares), states))
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    found = expected_counts(*cut_runs(batch.column("symbols").slice(at, 1000)), model)
-                    first, moves, emits = first + found.first, moves + found.moves, emits + found.emits
-            rows = np.vstack([first, moves, emits])
+                symbols, bounds = cut_runs(batch.column("symbols"))
+                # Few runs at a time, so long texts take no more memory than short ones.
+                for at in range(0, len(bounds) - 1, 2000):
+                    found = expected_counts(symbols, bounds[at : at + 2001], model)
+                    fit[0] += found.fit
+                    first += found.first
+                    moves += found.moves
+                    emits += found.emits
+            rows = np.vstack([fit, first, moves, emits])
             kept = np.flatnonzero(rows.any(axis=1))
             lists = pa.FixedSizeListArray.from_arrays(pa.array(rows[kept].ravel()), states).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(kept), lists], ["place", "n"])
 
         sums = texts.select("symbols").mapInArrow(count, "place bigint, n array<double>").groupBy("place")
         sums = sums.agg(F.array(*(F.sum(F.col("n")[k]) for k in range(states))).alias("n")).toArrow()
-        rows = np.zeros((1 + states + len(shares), states))
+        if not sums.num_rows:
+            return model
+        rows = np.zeros((2 + states + len(shares), states))
         rows[sums.column("place").to_numpy()] = sums.column("n").combine_chunks().flatten().to_numpy().reshape(-1, states)
-        model = model_from(Model(rows[0], rows[1 : 1 + states], rows[1 + states :]), shares)
-    return model
+        model = model_from(Model(rows[1], rows[2 : 2 + states], rows[2 + states :]), shares)
+        before, gain, fit = gain, rows[0, 0] - fit, rows[0, 0]
+        if gain <= min(before, least_gain * -fit):
+            return model
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -173,7 +189,7 @@ def frequent_words(counts: DataFrame, most: int) -> pa.Table:
     return counts.where(level >= least if least is not None else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
 
-def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", states: int = 12, rounds: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", states: int = 12) -> DataFrame:
     """The rows of ``docs`` without their text, scored by a model of the texts where ``learn_from`` holds.
 
     New columns, which replace others of their names: ``n_tokens``, ``n_known``
@@ -218,7 +234,7 @@ def score_texts(docs: DataFrame, learn_from: Column, text: str = "text", states:
     # Own names for the passed-through columns, so that none can clash.
     given = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("given") if kept else F.lit(0).alias("given"), F.coalesce(learn_from, F.lit(False)).alias("learnt"), F.col(f"`{text}`").alias("text"))
     encoded = written(add_columns(given, "text", encode, fields, 8 << 20, keep_text=False), "encoded-texts")
-    model = train(encoded.where("learnt"), symbol_counts / symbol_counts.sum(), states, rounds)
+    model = train(encoded.where("learnt"), symbol_counts / symbol_counts.sum(), states)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -64,6 +64,18 @@ def test_texts(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def test_states_for_what_comes_late_in_texts(spark):
+    rng = random.Random(3)
+    # Every text begins with the same 600 words; its topics only show after them.
+    start = " ".join(rng.choices("abcdefgh", k=600))
+    topics = [[f"{t}{i}" for i in range(20)] for t in "xyz"]
+    rows = [(i, " ".join([start, *rng.choices(topics[i % 3], k=300)])) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = markov.score_texts(docs, F.col("doc_id") % 5 != 2, states=6).where("doc_id % 5 = 2").collect()
+    # Knowing the topic, a word is three times as likely as by its count alone.
+    assert sum(r.score - r.base_score for r in held) > 0.8 * math.log10(3) * 300 * len(held)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = markov.score_texts(docs, F.lit(False)).first()
