@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfroll.llm import archive, contamination, language, lines, markov, mixing, secrets, simhash, vectors
+from perfroll.llm import archive, contamination, language, lines, markov, mixing, repetitions, secrets, simhash, toxicity, vectors
 from perfroll.llm.work import written
 
 
@@ -132,3 +132,29 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of two folds of three."""
+    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
+    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.where(fold(3) != 1).join(marked, "doc_id"))
+    found = toxicity.score_texts(docs, model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Number, longest one and digests of the periodic runs of every text, and of what is left without their repeats."""
+    found = repetitions.collapse_runs(docs.select("doc_id", "text"), collapsed="text")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
