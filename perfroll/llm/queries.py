@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfroll.llm import archive, contamination, language, lines, markov, mixing, repetitions, secrets, simhash, toxicity, vectors
+from perfroll.llm import alignment, archive, contamination, language, lines, markov, mixing, repetitions, secrets, simhash, toxicity, vectors
 from perfroll.llm.work import written
 
 
@@ -158,3 +158,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document, by how often they do so in all."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.align_texts(read(spark, data_dir, "documents").select("doc_id", "text"), groups=groups)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
