@@ -85,14 +85,15 @@ def day_part(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one JSON object; text after it makes it none.
+    """Whether the whole text is one JSON object; text after it, or quotes and line breaks that JSON doesn't allow, make it none.
 
     Spark's JSON functions stop reading where the first value ends, so the text
     is also read inside an array and inside an object, where leftovers show.
     """
+    strict = F.from_json(text, "map<string, string>", {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}).isNotNull()
     listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     held = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(F.json_object_keys(text).isNotNull() & listed & held, F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & listed & held & strict, F.lit(False))
 
 
 def stripped(text: Column) -> Column:

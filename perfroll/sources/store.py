@@ -155,7 +155,13 @@ def _arrow_fs(path: str):
 # ---------------------------------------------------------------- reading
 
 
+def naive_utc(at: datetime) -> datetime:
+    """A time without a zone is UTC already."""
+    return at if at.tzinfo is None else at.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def instant(utc: datetime) -> Column:
+    """A UTC time as a literal, whatever zone the driver's machine is in."""
     return F.lit(utc.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
@@ -364,9 +370,7 @@ def expire(spark: SparkSession, table: str, layout: Layout, ttl_seconds: int, as
     Rows with time >= cutoff stay.  The partition holding the cutoff is rewritten
     without its expired rows; older ones are dropped."""
     check_idle(spark, table)
-    if as_of.tzinfo is not None:
-        as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-    cutoff = as_of - timedelta(seconds=int(ttl_seconds))
+    cutoff = naive_utc(as_of) - timedelta(seconds=int(ttl_seconds))
     cut_lit = instant(cutoff)
     fs = _FS(spark, table)
     if not fs.exists(table):

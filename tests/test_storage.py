@@ -81,9 +81,9 @@ def test_flow_with_bins_of_a_day(spark, tmp_path):
 
 
 def test_whole_text_is_parsed(spark):
-    texts = ['{"a":1}', ' {"a":{}} ', '{"a":1} x', "{} ]", "{} }", "{}, {}", "[1]", "", None]
+    texts = ['{"a":1}', ' {"a":{}} ', '{"a":1} x', "{} ]", "{} }", "{}, {}", "[1]", "", None, "{'a':1}", '{"a":"\t"}', '{"a":"\\t"}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r.ok for r in rows.select(is_json_object(F.col("t")).alias("ok")).collect()] == [True, True] + [False] * 7
+    assert [r.ok for r in rows.select(is_json_object(F.col("t")).alias("ok")).collect()] == [True, True] + [False] * 9 + [True]
     made = ['{"table_schema":[],"gen_by":[]}', '{"table_schema":[],"gen_by":[]} x', '{"table_schema":"[]","gen_by":[]}']
     table = spark.createDataFrame([(i, "t", t) for i, t in enumerate(made)], "spec_id long, table_name string, spec_json string")
     assert {r.spec_id: r.status for r in specs.parse_specs(table).collect()} == {0: "ok", 1: "bad_json", 2: "missing_key"}
