@@ -1,29 +1,63 @@
-"""Synthetic load as a stream: one micro-batch per one-second tick.
-
-Spark's ``rate-micro-batch`` source hands out one offset per micro-batch, and
-the micro-batch id is the tick number.  Each tick's rows (every run's next
-``rows_per_tick`` indices) are generated on the executors from the run and
-spec tables and written to that tick's own folder, so a retried tick rewrites
-the same rows and a restart resumes at the first tick the checkpoint has not
-committed: no index is sent twice or skipped.  ``tick_seconds`` paces the
-ticks (one second in a load test, one tick per micro-batch).  An unpaced
-replay (``tick_seconds=0``) may fold ``ticks_per_batch`` consecutive ticks
-into one micro-batch; the rows sent are the same.
+"""Synthetic load as a stream: each run's next rows, one batch for each one-second tick.
+
+The source (``sources.load_source``) tells which indices are due; the rows are
+made on the executors.  By default a batch is written to one folder for each run
+and batch, which a retry of the same batch replaces.
 """
 
 from __future__ import annotations
 
+import json
 import time
+from ast import literal_eval
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
+from perfroll.session import written
 from perfroll.sources import synth
+from perfroll.sources.load_source import LoadRuns
+
+LONG = "row_index bigint, column_name string, ts_value timestamp, str_value string, int_value bigint, run_id bigint, batch bigint"
+
+
+def offsets(reported: str | None) -> dict[str, int]:
+    """The next index of each run, from an offset as progress reports spell it."""
+    return literal_eval(reported) if reported else {}
+
+
+class Progress(StreamingQueryListener):
+    """What Spark reports of one query's batches: (seconds since the start, next index of each run)."""
+
+    def __init__(self, name: str) -> None:
+        self.name, self.began = name, time.time()
+        self.batches: list[tuple[float, dict[str, int]]] = []
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.began = time.time()
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name and event.progress.numInputRows:
+            self.batches.append((time.time() - self.began, offsets(event.progress.sources[0].endOffset)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 class LoadStream:
-    """A checkpointed stream of a set of load runs' generated rows, tick by tick."""
+    """A checkpointed stream of the rows of load runs, whose number in ``runs`` is small.
+
+    ``tick_seconds`` is the time between ticks; 0 sends them without waiting.
+    ``ticks_per_batch`` bounds the ticks of a batch, for a stream that has fallen
+    behind.  ``emit`` takes each batch's rows and number instead of ``out``; with
+    ``schema`` the rows are those of a table, else one for each index and column.
+    """
 
     def __init__(
         self,
@@ -39,32 +73,29 @@ class LoadStream:
         emit: Callable[[DataFrame, int], None] | None = None,
     ):
         self.spark, self.name, self.out, self.checkpoint = spark, name, out, checkpoint
-        self.runs, self.specs = runs.cache(), specs.cache()
-        self.tick_seconds = float(tick_seconds)
-        if ticks_per_batch != 1 and self.tick_seconds > 0:
-            raise ValueError("a paced stream sends one tick per micro-batch")
-        self.per_batch = int(ticks_per_batch)
-        self.schema = schema  # None: long form; else the wide form in this schema
-        self.emit = emit
+        self.tick_seconds, self.per_batch, self.schema, self.emit = float(tick_seconds), int(ticks_per_batch), schema, emit
+        self.runs = written(synth.usable_runs(runs, specs), "load-runs")
+        rows = self.runs.select("run_id", F.col("start_index").alias("start"), F.col("rows_per_tick").alias("per_tick"), F.col("total_rows").alias("rows")).collect()
+        self.sent = [r.asDict() for r in rows]
         self.query = None
+        self.progress = Progress(name)
 
-    def batch_rows(self, batch_id: int) -> DataFrame:
-        ticks = (int(batch_id) * self.per_batch, (int(batch_id) + 1) * self.per_batch)
-        if self.schema is not None:
-            return synth.generate_table(self.spark, self.runs, self.specs, self.schema, ticks=ticks)
-        return synth.generate_long(self.spark, self.runs, self.specs, ticks=ticks)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.batch_rows(batch_id)
+    def _process(self, spans: DataFrame, batch_id: int) -> None:
+        rows = synth.long_rows if self.schema is None else lambda indices: synth.table_rows(indices, self.schema)
+        rows = rows(synth.indices_of(spans, self.runs))
         if self.emit is not None:
             self.emit(rows, int(batch_id))
-        else:
-            rows.write.mode("overwrite").parquet(f"{self.out}/tick={int(batch_id) * self.per_batch}")
-
-    def start(self) -> "LoadStream":
-        source = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
+            return
+        rows = rows.withColumn("batch", F.lit(int(batch_id)))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch").parquet(self.out)
+
+    def start(self) -> LoadStream:
+        self.spark.dataSource.register(LoadRuns)
+        source = self.spark.readStream.format("load_runs").option("runs", json.dumps(self.sent)).option("tick_seconds", self.tick_seconds)
+        self.spark.streams.addListener(self.progress)
         self.query = (
-            source.load()
+            source.option("ticks_per_batch", self.per_batch)
+            .load()
             .writeStream.queryName(self.name)
             .option("checkpointLocation", self.checkpoint)
             .trigger(processingTime=f"{int(self.tick_seconds * 1000)} milliseconds")
@@ -73,17 +104,22 @@ class LoadStream:
         )
         return self
 
-    def committed_ticks(self) -> int:
-        """Ticks whose rows are written (from the last committed micro-batch id)."""
-        progress = self.query.lastProgress if self.query is not None else None
-        return 0 if not progress else (int(progress["batchId"]) + 1) * self.per_batch
+    def next_indices(self) -> dict[str, int]:
+        """The index after the last one that is written, for each run."""
+        done = self.query.lastProgress if self.query is not None else None
+        return (offsets(done["sources"][0]["endOffset"]) if done else None) or self.rows_after(0)
+
+    def rows_after(self, ticks: int) -> dict[str, int]:
+        """The next index of each run once that many ticks are sent."""
+        return {str(r["run_id"]): r["start"] + min(r["rows"], ticks * r["per_tick"]) for r in self.sent}
 
-    def run_until(self, ticks: int, poll_seconds: float = 0.2) -> None:
-        """Run (or resume) until ``ticks`` ticks are committed, then stop."""
+    def run_until(self, ticks: int, poll_seconds: float = 0.1) -> None:
+        """Run (or resume) until that many ticks are written in all, then stop."""
+        wanted = self.rows_after(ticks)
         if self.query is None or not self.query.isActive:
             self.start()
         try:
-            while self.committed_ticks() < ticks:
+            while any(at < wanted[run] for run, at in self.next_indices().items()):
                 if not self.query.isActive:
                     raise RuntimeError(f"load stream {self.name} stopped: {self.query.exception()}")
                 time.sleep(poll_seconds)
@@ -94,12 +130,12 @@ class LoadStream:
         if self.query is not None:
             self.query.stop()
             self.query = None
+            self.spark.streams.removeListener(self.progress)
 
 
-def read_ticks(spark: SparkSession, out: str) -> DataFrame:
+def read_runs(spark: SparkSession, out: str) -> DataFrame:
     """All rows a load stream has written, in the long form."""
-    schema = "run_id bigint, row_index bigint, column_name string, ts_value timestamp, str_value string, int_value bigint"
-    return spark.read.schema(schema + ", tick int").parquet(out).drop("tick")
+    return spark.read.schema(LONG).parquet(out).select("run_id", "row_index", "column_name", "ts_value", "str_value", "int_value")
 
 
 def max_ticks(runs: DataFrame) -> int:

@@ -1,10 +1,14 @@
 """Generated load: ticks sent one slice at a time add up to the whole run, once."""
 
 import os
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from perfroll.sources import synth
 from perfroll.sources.landed import read_landed
-from perfroll.streaming.load import max_ticks
+from perfroll.sources.load_source import LoadReader
+from perfroll.streaming.load import LoadStream, max_ticks, read_runs
 
 
 def test_tick_slices_equal_whole_runs(spark, data_root):
@@ -21,3 +25,51 @@ def test_tick_slices_equal_whole_runs(spark, data_root):
     assert parts.exceptAll(whole).count() == 0
     assert whole.exceptAll(parts).count() == 0
     assert parts.groupBy("run_id", "row_index", "column_name").count().where("count > 1").count() == 0
+
+
+def catalog(spark):
+    """Made-up runs: two of one spec, one with another start, one that names no spec."""
+    entries = [("time", "TIMESTAMP(3)", "Timestamp"), ("env", "STRING", "Tag"), ("lcp", "BIGINT", "Field"), ("odd", "DOUBLE", "Field")]
+    listed = ",".join('{"name":"%s","type":"%s","semantic":"%s"}' % e for e in entries)
+    specs = spark.createDataFrame([(1, "t", '{"table_schema":[%s],"gen_by":["env"]}' % listed)], "spec_id long, table_name string, spec_json string")
+    runs = [(1, 1, 0, 0, 0, 3, 10, 25, 6), (2, 1, 7, 1000, 50, 0, 5, 5, 4), (3, 9, 0, 0, 0, 0, 5, 5, 4)]
+    return spark.createDataFrame(runs, "run_id long, spec_id long, seed long, start_index long, max_out_of_order_ms long, max_timeline long, rows_per_req long, rps long, ticks long"), specs
+
+
+def test_generated_values(spark):
+    rows = {(r.run_id, r.row_index, r.column_name): (r.ts_value, r.str_value, r.int_value) for r in synth.generate_long(spark, *catalog(spark)).collect()}
+    assert len(rows) == 3 * (6 * 20 + 4 * 5)
+    assert rows[1, 7, "env"] == (None, "str_1", None) and rows[1, 7, "lcp"] == (None, None, 7)
+    assert rows[2, 1003, "env"] == (None, "str_1003", None)
+    millis = lambda t: round((t - datetime(1970, 1, 1)).total_seconds() * 1000)
+    assert millis(rows[1, 7, "time"][0]) == 7
+    moved = [i - millis(rows[2, i, "time"][0]) for i in range(1000, 1020)]
+    assert min(moved) >= 0 and max(moved) <= 50 and len(set(moved)) > 5
+
+
+def test_each_run_is_written_as_a_table(spark, tmp_path):
+    tables = synth.write_tables(spark, *catalog(spark), str(tmp_path))
+    assert set(tables) == {1, 2}
+    found = spark.read.parquet(tables[1])
+    assert found.columns == ["time", "env", "lcp"] and found.count() == 120
+
+
+def test_stream_resumes_with_other_batches(spark, tmp_path):
+    runs, specs = catalog(spark)
+    made = lambda ticks_per_batch: LoadStream(spark, "resumed", runs, specs, f"{tmp_path}/rows", f"{tmp_path}/checkpoint", 0, ticks_per_batch)
+    for until, ticks_per_batch in ((1, 1), (4, 3), (6, 2)):
+        made(ticks_per_batch).run_until(until)
+    sent, whole = read_runs(spark, f"{tmp_path}/rows"), synth.generate_long(spark, runs, specs)
+    assert sent.count() == whole.count() and sent.exceptAll(whole).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/rows").agg(F.countDistinct("batch")).first()[0] >= 3
+
+
+def test_rate(monkeypatch):
+    reader = LoadReader([{"run_id": 5, "start": 10, "per_tick": 100, "rows": 450}], 1.0, 3)
+    clock = iter([50.0, 50.5, 51.2, 58.0, 58.1])
+    monkeypatch.setattr("time.monotonic", lambda: next(clock))
+    at, spans = reader.initialOffset(), []
+    for _ in range(5):
+        rows, at = reader.read(at)
+        spans += rows
+    assert spans == [(5, 10, 109), (5, 110, 209), (5, 210, 459)] and at == {"5": 460}
