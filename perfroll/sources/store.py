@@ -278,14 +278,14 @@ def append_landed(spark: SparkSession, landing: str, schema: T.StructType, table
     first publishes that same batch under the same key.
     """
     fs = _FS(spark, table)
-    check_schema(spark.read.option("mergeSchema", "true").parquet(landing), schema)
-    file = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_modification_time").alias("modified"))
-    rows = spark.read.schema(as_nullable(schema)).parquet(landing).select(*names(schema), file.alias("_file"))
     done = 0
 
+    def paths(key: str) -> list[str]:
+        """A batch's files; Spark's own index of a folder holds as much on the driver."""
+        return [r.path for r in spark.read.schema(LANDED_FILE).parquet(f"{table}/_landed/{key}").select("path").collect()]
+
     def take(key: str) -> None:
-        files = spark.read.schema(LANDED_FILE).parquet(f"{table}/_landed/{key}")
-        publish(rows.join(files.select(F.struct("path", "size", "modified").alias("_file")), "_file", "left_semi").drop("_file"), key)
+        publish(spark.read.schema(as_nullable(schema)).parquet(*paths(key)).select(*names(schema)), key)
         fs.write_text(f"{table}/_landed_done/{key}", "")
 
     known = fs.list_names(f"{table}/_landed")
@@ -294,13 +294,18 @@ def append_landed(spark: SparkSession, landing: str, schema: T.StructType, table
     for key in sorted(set(listed) - finished):
         take(key)
         done += 1
-    new = rows.select("_file.*").distinct()
+    # Only names, sizes and times are read here, and below only the files that are new.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).where(F.col("path").endswith(".parquet"))
+    new = found.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
     if listed:
         seen = spark.read.schema(LANDED_FILE).parquet(*(f"{table}/_landed/{k}" for k in listed))
         new = new.join(seen, ["path", "size", "modified"], "left_anti")
+    new = written(new, "new-files")
+    if new.take(1):
+        check_schema(spark.read.option("mergeSchema", "true").parquet(*(r.path for r in new.select("path").collect())), schema)
     key = f"landed-{len(known):06d}-{uuid.uuid4().hex[:8]}"
     new.write.parquet(f"{table}/_landed/{key}")
-    if spark.read.schema(LANDED_FILE).parquet(f"{table}/_landed/{key}").take(1):
+    if paths(key):
         take(key)
         done += 1
     else:

@@ -45,6 +45,23 @@ def test_each_landed_file_is_taken_once(spark, tmp_path):
     assert read_quarantine(spark, f"{table}_quarantine", LAYOUT).count() == 1
 
 
+def test_only_new_files_are_read(spark, tmp_path):
+    landing, table, read = f"{tmp_path}/landing", f"{tmp_path}/table", []
+    publish = lambda rows, key: read.append({f.rsplit("/", 1)[1] for f in rows.inputFiles()})
+    files = lambda: {p.name for p in (tmp_path / "landing").rglob("*.parquet")}
+    noon = datetime(2026, 11, 9, 12)
+    timings(spark, [noon] * 8).repartition(3).write.parquet(landing)
+    first = files()
+    store.append_landed(spark, landing, NARROW, table, publish)
+    timings(spark, [noon]).coalesce(1).write.parquet(f"{landing}/day=2026-11-09")
+    store.append_landed(spark, landing, NARROW, table, publish)
+    replaced = next((tmp_path / "landing").glob("*.parquet"))
+    replaced.with_name(f".{replaced.name}.crc").unlink()  # the old file's checksum
+    timings(spark, [noon] * 2).toPandas().to_parquet(replaced, coerce_timestamps="us")
+    store.append_landed(spark, landing, NARROW, table, publish)
+    assert read == [first, files() - first, {replaced.name}]
+
+
 def test_missing_column_is_named(spark, tmp_path):
     timings(spark, [datetime(2026, 11, 9)]).drop("lcp").write.parquet(f"{tmp_path}/landing")
     with pytest.raises(ValueError, match="lcp"):
