@@ -136,9 +136,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labels of two folds of three."""
-    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
-    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.where(fold(3) != 1).join(marked, "doc_id"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs.where(fold(3) != 1), read(spark, data_dir, "labels").where(fold(3) != 1))
     found = toxicity.score_texts(docs, model)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

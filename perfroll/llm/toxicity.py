@@ -49,14 +49,20 @@ class Model:
     weights: tuple[float, ...] = (-10.0, 0.0, 0.0, 0.0)
 
 
-def sample(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """About ``EXAMPLES`` distinct texts of each label, chosen by a hash of the text."""
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    hashed = F.xxhash64("text")
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.approx_count_distinct(hashed).alias("n")).collect()}
+def sample(docs: DataFrame, labels: DataFrame, key: str, text: str, toxic: str) -> DataFrame:
+    """About ``EXAMPLES`` distinct texts of each label, chosen by a hash of the text.
+
+    Only keys and hashes are joined with the labels; the few texts chosen are then
+    picked out of ``docs``.
+    """
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text is not null")
+    marked = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)").groupBy("key").agg(F.max("toxic").alias("toxic"))
+    hashed = texts.select("key", F.xxhash64("text").alias("hash")).join(marked, "key").groupBy("toxic", "hash").agg(F.min("key").alias("key"))
+    hashed = written(hashed, "toxicity-labels")
+    sizes = {r["toxic"]: r["count"] for r in hashed.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, EXAMPLES / max(1, sizes.get(1, 0)))).otherwise(min(1.0, EXAMPLES / max(1, sizes.get(0, 0))))
-    chosen = rows.where(hashed.bitwiseAND(0xFFFFFF) / F.lit(0x1000000) < share).distinct()
-    return written(chosen.withColumn("part", F.pmod(F.shiftright(hashed, 24), F.lit(CALIBRATION))), "toxicity-examples")
+    chosen = hashed.where(F.col("hash").bitwiseAND(0xFFFFFF) / F.lit(0x1000000) < share).select("key", "toxic", F.pmod(F.shiftright("hash", 24), F.lit(CALIBRATION)).alias("part"))
+    return written(texts.join(F.broadcast(chosen), "key").select("text", "toxic", "part"), "toxicity-examples")
 
 
 def word_counts(examples: DataFrame) -> DataFrame:
@@ -165,9 +171,12 @@ def calibrate(model: Model, examples: DataFrame) -> Model:
     return Model(model.ordinary, model.toxic, tuple(weights))
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Model | None:
-    """A model from labelled texts (``toxic`` 1 or 0; other rows are ignored), or None if nothing tells toxic texts apart."""
-    examples = sample(labelled, text, toxic)
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Model | None:
+    """A model from the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0), or None if nothing tells toxic texts apart.
+
+    A key marked both ways is toxic; null texts and other marks are ignored.
+    """
+    examples = sample(docs, labels, key, text, toxic)
     model = train_dictionaries(examples.where("part > 0"))
     return model and calibrate(model, examples.where("part = 0"))
 

@@ -19,8 +19,9 @@ def test_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, i % 5 == 0), int(i % 5 == 0)) for i in range(1200)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    odd = spark.createDataFrame([(1, None, 1), (2, "", 0), (3, "plixat", None), (4, "ta ren", 7)], "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled.where("doc_id < 800").union(odd))
+    odd = spark.createDataFrame([(2001, None, 1), (2002, "", 0), (2003, "plixat", None), (2004, "ta ren", 7), (None, "plixat", 0)], "doc_id long, text string, toxic int")
+    known = labelled.where("doc_id < 800").union(odd)
+    model = toxicity.train(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
     found = toxicity.score_texts(labelled.where("doc_id >= 800").withColumn("SCORE", F.lit("old")), model)
     assert found.columns == ["doc_id", "text", "toxic", "score"]
     got = found.collect()
@@ -36,9 +37,9 @@ def test_held_out_texts(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    labelled = spark.createDataFrame([("a b", 0), ("a b c", 1)], "text string, toxic int")
+    labelled = spark.createDataFrame([(1, "a b", 0), (2, "a b c", 1)], "doc_id long, text string, toxic int")
     for examples in (labelled, labelled.limit(0)):
-        assert toxicity.train(examples) is None
+        assert toxicity.train(examples, examples) is None
     assert {r.score for r in toxicity.score_texts(labelled, None).collect()} == {0}
 
 
