@@ -1,5 +1,6 @@
 """Landed files are taken once, upserts keep one row per key, parsers read whole texts.  All rows are made up."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -57,7 +58,8 @@ def test_only_new_files_are_read(spark, tmp_path):
     store.append_landed(spark, landing, NARROW, table, publish)
     replaced = next((tmp_path / "landing").glob("*.parquet"))
     replaced.with_name(f".{replaced.name}.crc").unlink()  # the old file's checksum
-    timings(spark, [noon] * 2).toPandas().to_parquet(replaced, coerce_timestamps="us")
+    timings(spark, [noon] * 2).coalesce(1).write.parquet(f"{tmp_path}/other")
+    shutil.copy(next((tmp_path / "other").glob("*.parquet")), replaced)
     store.append_landed(spark, landing, NARROW, table, publish)
     assert read == [first, files() - first, {replaced.name}]
 
