@@ -35,6 +35,10 @@ class Progress(StreamingQueryListener):
         self.name, self.began = name, time.time()
         self.batches: list[tuple[float, dict[str, int]]] = []
 
+    def last(self, otherwise: dict[str, int]) -> dict[str, int]:
+        """The next indices after the last batch heard of; ``otherwise`` where a resumed query had nothing left to send."""
+        return self.batches[-1][1] if self.batches else otherwise
+
     def onQueryStarted(self, event) -> None:
         if event.name == self.name:
             self.began = time.time()
@@ -55,8 +59,8 @@ class LoadStream:
 
     ``tick_seconds`` is the time between ticks; 0 sends them without waiting.
     ``ticks_per_batch`` bounds the ticks of a batch, for a stream that has fallen
-    behind.  ``emit`` takes each batch's rows and number instead of ``out``; with
-    ``schema`` the rows are those of a table, else one for each index and column.
+    behind.  ``emit`` takes each batch's rows and number instead of ``out``.  ``rows``
+    makes them from indices; with ``schema`` they are those of a table.
     """
 
     def __init__(
@@ -71,9 +75,11 @@ class LoadStream:
         ticks_per_batch: int = 1,
         schema=None,
         emit: Callable[[DataFrame, int], None] | None = None,
+        rows: Callable[[DataFrame], DataFrame] = synth.long_rows,
     ):
         self.spark, self.name, self.out, self.checkpoint = spark, name, out, checkpoint
-        self.tick_seconds, self.per_batch, self.schema, self.emit = float(tick_seconds), int(ticks_per_batch), schema, emit
+        self.tick_seconds, self.per_batch, self.emit = float(tick_seconds), int(ticks_per_batch), emit
+        self.rows = rows if schema is None else lambda indices: synth.table_rows(indices, schema)
         self.runs = written(synth.usable_runs(runs, specs), "load-runs")
         rows = self.runs.select("run_id", F.col("start_index").alias("start"), F.col("rows_per_tick").alias("per_tick"), F.col("total_rows").alias("rows")).collect()
         self.sent = [r.asDict() for r in rows]
@@ -81,17 +87,18 @@ class LoadStream:
         self.progress = Progress(name)
 
     def _process(self, spans: DataFrame, batch_id: int) -> None:
-        rows = synth.long_rows if self.schema is None else lambda indices: synth.table_rows(indices, self.schema)
-        rows = rows(synth.indices_of(spans, self.runs))
+        rows = self.rows(synth.indices_of(spans, self.runs))
         if self.emit is not None:
             self.emit(rows, int(batch_id))
             return
         rows = rows.withColumn("batch", F.lit(int(batch_id)))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch").parquet(self.out)
 
-    def start(self) -> LoadStream:
+    def start(self, until: dict[str, int] | None = None) -> LoadStream:
+        """Start or resume; no run gets past its index in ``until``."""
+        runs = [r | {"rows": until[str(r["run_id"])] - r["start"]} for r in self.sent] if until else self.sent
         self.spark.dataSource.register(LoadRuns)
-        source = self.spark.readStream.format("load_runs").option("runs", json.dumps(self.sent)).option("tick_seconds", self.tick_seconds)
+        source = self.spark.readStream.format("load_runs").option("runs", json.dumps(runs)).option("tick_seconds", self.tick_seconds)
         self.spark.streams.addListener(self.progress)
         self.query = (
             source.option("ticks_per_batch", self.per_batch)
@@ -113,13 +120,14 @@ class LoadStream:
         """The next index of each run once that many ticks are sent."""
         return {str(r["run_id"]): r["start"] + min(r["rows"], ticks * r["per_tick"]) for r in self.sent}
 
-    def run_until(self, ticks: int, poll_seconds: float = 0.1) -> None:
-        """Run (or resume) until that many ticks are written in all, then stop."""
-        wanted = self.rows_after(ticks)
+    def run_until(self, ticks: int | dict[str, int], poll_seconds: float = 0.1) -> None:
+        """Run (or resume) until that many ticks are written in all, or each run's rows up to the index given for it, then stop."""
+        wanted = self.rows_after(ticks) if isinstance(ticks, int) else ticks
         if self.query is None or not self.query.isActive:
-            self.start()
+            self.start(wanted)
         try:
-            while any(at < wanted[run] for run, at in self.next_indices().items()):
+            # The listener hears of a batch a little later than the query itself.
+            while any(at < wanted[run] for seen in (self.next_indices(), self.progress.last(self.next_indices())) for run, at in seen.items()):
                 if not self.query.isActive:
                     raise RuntimeError(f"load stream {self.name} stopped: {self.query.exception()}")
                 time.sleep(poll_seconds)

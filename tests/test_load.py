@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from perfroll.plans.load import run_campaign
 from perfroll.sources import synth
 from perfroll.sources.landed import read_landed
 from perfroll.sources.load_source import LoadReader
@@ -73,3 +74,20 @@ def test_rate(monkeypatch):
         rows, at = reader.read(at)
         spans += rows
     assert spans == [(5, 10, 109), (5, 110, 209), (5, 210, 459)] and at == {"5": 460}
+
+
+def test_campaign(spark, tmp_path):
+    runs, specs = catalog(spark)
+    more = spark.createDataFrame([(4, 1, 0, 0, 0, 0, 5, 4, 3), (5, 2, 0, 0, 0, 0, 5, 5, 1)], runs.schema)
+    broken = spark.createDataFrame([(2, "t", "{")], specs.schema)
+    found = {r.run_id: r for r in run_campaign(spark, runs.union(more), specs.union(broken), str(tmp_path), 200).collect()}
+    assert {i: (r.status, r.rows, r.resumed_at) for i, r in found.items()} == {
+        1: ("loaded", 120, 60),
+        2: ("loaded", 20, 1010),
+        3: ("unknown_spec", 0, None),
+        4: ("no_rows", 0, None),
+        5: ("invalid_spec", 0, None),
+    }
+    assert found[1].seconds >= 5 * 0.2 and 20 <= found[1].max_backlog <= 120
+    rows = spark.read.parquet(f"{tmp_path}/rows/run_id=1")
+    assert sorted(r.row_index for r in rows.collect()) == list(range(120))
