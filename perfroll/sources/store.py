@@ -65,19 +65,26 @@ class Layout:
     shard_folders: bool = True  # shard_id is a partition folder (raw tables)
     key: tuple = ()  # primary key of a keyed table, with time
     extra: tuple = field(default_factory=tuple)  # stored extra columns, e.g. ("shard_id",)
+    lookups: tuple = ()  # columns by whose single values rows are looked up; files tell which they may hold
 
     def part_expr(self, c: Column | str = "time") -> Column:
         if isinstance(self.grain, int):
             return F.date_format(time_bin(c, self.grain), "yyyy-MM-dd'T'HH.mm.ss")
         return hour_part(c) if self.grain == "hour" else day_part(c)
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Bloom filters on the lookup columns, as large as each file's values need."""
+        filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in self.lookups}
+        return filters | {"parquet.bloom.filter.adaptive.enabled": "true"} if filters else {}
+
     @property
     def partition_cols(self) -> list[str]:
         return ["time_part", "shard_id"] if self.shard_folders else ["time_part"]
 
 
 RAW_NARROW = Layout(NARROW, "hour", False, (), ("shard_id",))
-RAW_WIDE = Layout(WIDE, "hour", False, (), ("shard_id",))
+RAW_WIDE = Layout(WIDE, "hour", False, (), ("shard_id",), ("session", "trace_id"))
 ROLLUP_1M = Layout(ROLLUP, "day", False, ROLLUP_KEY)
 
 
@@ -201,6 +208,28 @@ def read_table(spark: SparkSession, table: str, layout: Layout, with_parts: bool
     return df.select(*cols)
 
 
+#: Up to so many values are looked up in the files' own filters; more are joined.
+LOOKUP_VALUES = 10_000
+
+
+def find_rows(spark: SparkSession, table: str, layout: Layout, column: str, values: DataFrame) -> DataFrame:
+    """The stored rows whose ``column`` has one of ``values`` (one column, nulls ignored).
+
+    Files whose Bloom filter or dictionary has none of them are skipped, if
+    ``column`` is one of the layout's lookups."""
+    values = written(values.toDF("value").where("value is not null").distinct(), "lookup-values")
+    rows, few = read_table(spark, table, layout), values.limit(LOOKUP_VALUES + 1).collect()
+    if len(few) > LOOKUP_VALUES:
+        return rows.join(values, rows[column] == values["value"], "left_semi")
+    pushed = "spark.sql.parquet.pushdown.inFilterThreshold"  # above it, only the range of the values is compared
+    before = spark.conf.get(pushed)
+    spark.conf.set(pushed, str(max(int(before), len(few))))
+    try:
+        return written(rows.where(F.col(column).isin([r.value for r in few])), "found-rows")
+    finally:
+        spark.conf.set(pushed, before)
+
+
 # ---------------------------------------------------------------- appending
 
 
@@ -250,7 +279,7 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str, layout: Layout,
         out = df.select(*cols, *layout.partition_cols)
         # The hash splits rows that are equal in all of these, such as rows without a time.
         out = out.repartitionByRange(*order, F.xxhash64(*cols)).sortWithinPartitions(*order)
-        out.write.partitionBy(*layout.partition_cols).parquet(stage)
+        out.write.options(**layout.write_options).partitionBy(*layout.partition_cols).parquet(stage)
         files = sorted(f for f, _ in fs.list_files(stage, ".parquet"))
         moves = []
         for n, f in enumerate(files):
@@ -323,6 +352,7 @@ def overwrite_partitions(df: DataFrame, table: str, layout: Layout, max_records:
         df.select(*cols, *layout.partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**layout.write_options)
         .partitionBy(*layout.partition_cols)
     )
     if max_records:

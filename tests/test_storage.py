@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perfroll.functions.expressions import is_json_object
 from perfroll.plans.storage import LAYOUTS
-from perfroll.schemas import NARROW, ROLLUP, as_nullable, names
+from perfroll.schemas import NARROW, ROLLUP, WIDE, as_nullable, names
 from perfroll.sources import catalog, specs, store
 from perfroll.streaming.flows import StandingRollup
 from perfroll.streaming.ingest import ingest_batch, read_quarantine
@@ -70,6 +70,21 @@ def test_missing_column_is_named(spark, tmp_path):
         store.append_landed(spark, f"{tmp_path}/landing", NARROW, f"{tmp_path}/table", lambda rows, key: None)
 
 
+def test_lookup_skips_files(spark, tmp_path):
+    """Sessions are made-up numbers, spread so that no file's range of them rules any out."""
+    table, layout = f"{tmp_path}/table", LAYOUTS["page_events"]
+    made = spark.range(40_000).select(F.timestamp_seconds(F.col("id") % 20 * 3600).alias("time"), F.sha1(F.col("id").cast("string")).alias("session"))
+    rows = made.select(*((F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in WIDE.fields))
+    store.append_batch(spark, store.with_layout(rows, layout, F.lit(0)), table, layout, "all")
+    wanted = made.where("id in (7, 27, 31)").select("session")
+    assert sorted(r.session for r in store.find_rows(spark, table, layout, "session", wanted).collect()) == sorted(r.session for r in wanted.collect())
+
+    found = store.read_table(spark, table, layout).where(F.col("session") == wanted.first().session)
+    found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3 * 2000
+
+
 def rollup_rows(spark, rows):
     made = spark.createDataFrame(rows, "env string, time timestamp, shard_key bigint, max_lcp bigint")
     have = set(made.columns)
