@@ -76,7 +76,7 @@ class Layout:
     def write_options(self) -> dict[str, str]:
         """Bloom filters on the lookup columns, as large as each file's values need."""
         filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in self.lookups}
-        return filters | {"parquet.bloom.filter.adaptive.enabled": "true"} if filters else {}
+        return filters | {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "10"} if filters else {}
 
     @property
     def partition_cols(self) -> list[str]:
