@@ -17,7 +17,8 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 class LoadRuns(DataSource):
     """Options: ``runs``, a JSON list of objects with ``run_id``, ``start``, ``per_tick`` and ``rows`` (sent in all);
-    ``tick_seconds`` between ticks (0: no waiting); ``ticks_per_batch`` at most."""
+    ``tick_seconds`` between ticks (0: no waiting); ``ticks_per_batch`` at most; for a resumed stream that keeps
+    its old clock, ``began`` (when tick 0 was due, in seconds since 1970) and ``ticks_sent``."""
 
     @classmethod
     def name(cls) -> str:
@@ -27,23 +28,24 @@ class LoadRuns(DataSource):
         return "run_id bigint, first bigint, last bigint"
 
     def simpleStreamReader(self, schema) -> LoadReader:
-        return LoadReader(json.loads(self.options["runs"]), float(self.options.get("tick_seconds", 1)), int(self.options.get("ticks_per_batch", 1)))
+        began = float(self.options["began"]) if "began" in self.options else None
+        given = ((kind(self.options.get(name, default))) for name, kind, default in (("tick_seconds", float, 1), ("ticks_per_batch", int, 1), ("ticks_sent", int, 0)))
+        return LoadReader(json.loads(self.options["runs"]), *given, began)
 
 
 class LoadReader(SimpleDataSourceStreamReader):
-    def __init__(self, runs: list[dict], tick_seconds: float, ticks_per_batch: int) -> None:
+    def __init__(self, runs: list[dict], tick_seconds: float, ticks_per_batch: int, ticks_sent: int = 0, began: float | None = None) -> None:
         self.runs, self.tick_seconds, self.most = runs, tick_seconds, ticks_per_batch
-        self.began: float | None = None
-        self.sent = 0
+        self.began, self.sent = began, ticks_sent
 
     def initialOffset(self) -> dict:
         return {str(run["run_id"]): run["start"] for run in self.runs}
 
     def due(self) -> int:
-        """Ticks to send now.  The clock starts with the first question, after a restart anew."""
+        """Ticks to send now.  Unless told otherwise, the clock starts with the first question, after a restart anew."""
         if not self.tick_seconds:
             return self.most
-        now = time.monotonic()
+        now = time.time()
         self.began = self.began or now
         return min(self.most, int((now - self.began) / self.tick_seconds) + 1 - self.sent)
 

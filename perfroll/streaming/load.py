@@ -40,7 +40,7 @@ class Progress(StreamingQueryListener):
         return self.batches[-1][1] if self.batches else otherwise
 
     def onQueryStarted(self, event) -> None:
-        if event.name == self.name:
+        if event.name == self.name and not self.batches:
             self.began = time.time()
 
     def onQueryProgress(self, event) -> None:
@@ -84,6 +84,7 @@ class LoadStream:
         rows = self.runs.select("run_id", F.col("start_index").alias("start"), F.col("rows_per_tick").alias("per_tick"), F.col("total_rows").alias("rows")).collect()
         self.sent = [r.asDict() for r in rows]
         self.query = None
+        self.clock: dict[str, float] = {}  # ``began`` and ``ticks_sent``, for a stream that is resumed on its old clock
         self.progress = Progress(name)
 
     def _process(self, spans: DataFrame, batch_id: int) -> None:
@@ -102,6 +103,7 @@ class LoadStream:
         self.spark.streams.addListener(self.progress)
         self.query = (
             source.option("ticks_per_batch", self.per_batch)
+            .options(**self.clock)
             .load()
             .writeStream.queryName(self.name)
             .option("checkpointLocation", self.checkpoint)

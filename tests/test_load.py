@@ -68,11 +68,14 @@ def test_stream_resumes_with_other_batches(spark, tmp_path):
 def test_rate(monkeypatch):
     reader = LoadReader([{"run_id": 5, "start": 10, "per_tick": 100, "rows": 450}], 1.0, 3)
     clock = iter([50.0, 50.5, 51.2, 58.0, 58.1])
-    monkeypatch.setattr("time.monotonic", lambda: next(clock))
+    monkeypatch.setattr("time.time", lambda: next(clock))
     at, spans = reader.initialOffset(), []
     for _ in range(5):
         rows, at = reader.read(at)
         spans += rows
+    monkeypatch.setattr("time.time", lambda: 107.5)
+    resumed = LoadReader([{"run_id": 5, "start": 10, "per_tick": 100, "rows": 4500}], 1.0, 3, 6, 100.0)
+    assert [resumed.read({"5": 610})[1], resumed.read({"5": 810})[1]] == [{"5": 810}, {"5": 810}]
     assert spans == [(5, 10, 109), (5, 110, 209), (5, 210, 459)] and at == {"5": 460}
 
 
