@@ -57,13 +57,14 @@ def metric_values(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=
 
 
 def metric_extrema(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES) -> DataFrame:
-    """Largest and smallest valid value of each metric per series and bin (one hash aggregate)."""
+    """Largest and smallest valid value of each metric per series and bin."""
     aggs = []
     for m in metrics:
         aggs += [F.max(mask_range(m)).alias(f"max_{m}"), F.min(mask_range(m)).alias(f"min_{m}")]
+    binned = df.where(keep_any_valid(metrics)).select(*dims, time_bin("time", width_seconds).alias("time"), *metrics)
     return (
-        df.where(keep_any_valid(metrics))
-        .groupBy(*dims, time_bin("time", width_seconds).alias("time"))
+        gather(binned, *dims, "time")
+        .groupBy(*dims, "time")
         .agg(*aggs)
         .select(*dims, *[f"{p}_{m}" for m in metrics for p in ("max", "min")], "time")
     )
