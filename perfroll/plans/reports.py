@@ -11,7 +11,7 @@ from perfroll.functions import sketch as S
 from perfroll.functions.expressions import any_valid, is_json_object, is_valid, null_safe_keys, time_bin, utc_day
 from perfroll.operators import merge as M
 from perfroll.operators import quantiles as Q
-from perfroll.operators.rollup import metric_values
+from perfroll.operators.rollup import gather
 from perfroll.schemas import METRICS, ROLLUP_KEY, SERIES, WIDE, names
 from perfroll.session import use_utc
 from perfroll.sources.landed import read_landed
@@ -76,7 +76,7 @@ def status_code_counts_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw rows stored more than once, with their number of copies."""
     pt = _timings(spark, data_dir)
-    return pt.groupBy(*pt.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return gather(pt, *pt.columns).groupBy(*pt.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def page_events_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
