@@ -57,8 +57,8 @@ def dropped_rows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_valid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and minute: rows arrived and valid values of each timing."""
-    pt = _timings(spark, data_dir)
-    return pt.groupBy(*SERIES, time_bin("time", 60).alias("time")).agg(
+    pt = _timings(spark, data_dir).select(*SERIES, time_bin("time", 60).alias("time"), *METRICS)
+    return gather(pt, *SERIES, "time").groupBy(*SERIES, "time").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(is_valid(m)).alias(f"n_{m}") for m in METRICS]
     )
 

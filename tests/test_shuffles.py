@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from perfroll.operators import quantiles as Q
 from perfroll.operators import rollup as R
-from perfroll.schemas import NARROW
+from perfroll.plans import reports
+from perfroll.schemas import METRICS, NARROW
 from perfroll.sources.landed import read_landed
 
 
@@ -43,3 +44,13 @@ def test_audit_takes_exact_and_estimate_from_one_shuffle(spark, folder):
     assert {r.q: r.exact for r in busy} == {q: values[math.floor(1 + q * 299) - 1] for q in (0.5, 0.95, 0.99)}
     assert all(r.within and r.rel_error <= r.bound for r in busy)
     assert audit.count() == 21 * 2 * 3
+
+
+def test_small_groups_are_not_counted_before_the_shuffle(spark, folder):
+    counts = reports.minute_valid_counts(spark, folder)
+    copies = reports.raw_duplicate_report(spark, folder)
+    for df in (counts, copies, R.metric_extrema(read_landed(spark, folder, "page_timings"))):
+        assert len(shuffled(df)) == 1 and "Aggregate" not in shuffled(df)[0]
+    busy = counts.where("time = timestamp_seconds(0)").first()
+    assert (busy.rows, *(busy[f"n_{m}"] for m in METRICS)) == (300, 300, 0, 0, 0, 300, 0)
+    assert [r.copies for r in copies.collect()] == [2] * 170
