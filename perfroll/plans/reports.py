@@ -251,11 +251,13 @@ def sink_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("c"),
     ).select(*SERIES, "time", "c.*")
     text = F.try_validate_utf8(F.col("blob").cast("string"))
-    s = S.decode_state(F.when(text.isNotNull(), F.col("blob")))
+    # Columns of their own, so that a state is parsed once and not for every bucket that a check looks at.
+    cells = cells.select("*", is_json_object(text).alias("is_object"), S.decode_state(F.when(text.isNotNull(), F.col("blob"))).alias("s"))
+    s = F.col("s")
     b = s["buckets"]
     lvl = s["level"]
     present = F.col("blob").isNotNull()
-    parsed_ok = present & is_json_object(text) & s.isNotNull()
+    parsed_ok = present & F.col("is_object") & s.isNotNull()
     checks = {
         "null_mismatch": ~(
             (F.col("blob").isNull() & F.col("mx").isNull() & F.col("mn").isNull())
@@ -298,7 +300,8 @@ def sink_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.when(cond, F.lit(reason)) for reason, cond in checks.items()]), lambda x: x.isNotNull()
         ).alias("_reasons"),
     )
-    return flagged.select(*SERIES, "time", "metric", F.explode("_reasons").alias("reason"))
+    # A plain explode would have the lists filtered first, and so every check made twice.
+    return flagged.select(*SERIES, "time", "metric", F.explode_outer("_reasons").alias("reason")).where("reason is not null")
 
 
 def _coarse_rollup(spark, data_dir, width):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perfroll.operators import quantiles as Q
 from perfroll.operators import rollup as R
 from perfroll.plans import reports
-from perfroll.schemas import METRICS, NARROW
+from perfroll.schemas import METRICS, NARROW, ROLLUP
 from perfroll.sources.landed import read_landed
 
 
@@ -54,3 +54,13 @@ def test_small_groups_are_not_counted_before_the_shuffle(spark, folder):
     busy = counts.where("time = timestamp_seconds(0)").first()
     assert (busy.rows, *(busy[f"n_{m}"] for m in METRICS)) == (300, 300, 0, 0, 0, 300, 0)
     assert [r.copies for r in copies.collect()] == [2] * 170
+
+
+def test_validation_parses_each_state_once(spark, tmp_path):
+    good = '{"alpha":0.01,"max_buckets":128,"level":0,"buckets":[{"i":231,"n":1},{"i":266,"n":2}]}'
+    given = {"time": F.timestamp_seconds(F.lit(0)), "lcp_state": F.encode(F.lit(good), "UTF-8"), "min_lcp": F.lit(100), "max_lcp": F.lit(203) + F.col("id") * 100}
+    rows = spark.range(2).select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ROLLUP.fields))
+    rows.write.parquet(f"{tmp_path}/perf_rollup_1m.parquet")
+    wrong = reports.sink_state_validation(spark, str(tmp_path))
+    assert [(r.metric, r.reason) for r in wrong.collect()] == [("lcp", "extreme_outside")]
+    assert wrong._jdf.queryExecution().executedPlan().toString().count("from_json(StructField(alpha") == 1
