@@ -51,6 +51,17 @@ def test_maintenance_of_partitions(spark):
     assert Counter(r.time for r in store.read_table(spark, table, HOURLY).collect()) == {NOON + hour / 2: 3, NOON + hour: 3, NOON + 2 * hour: 2}
 
 
+def test_files_with_enough_rows_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_VALUES", 10 * len(names(NARROW)))
+    table = f"{new_work_dir(spark, 'test')}/timings"
+    for key in range(2):
+        add(spark, table, [(NOON + timedelta(seconds=i), key) for i in range(10)], f"batch-{key}")
+    report = store.maintain(spark, table, HOURLY, None, NOON, 1 << 30).collect()
+    assert [(r.action, r.rows_after, r.files_before, r.files_after) for r in report] == [("kept", 20, 2, 2)]
+    monkeypatch.undo()
+    assert store.compact(spark, table, HOURLY, 1 << 30) == 1
+
+
 def test_no_file_above_the_limit(spark):
     table = f"{new_work_dir(spark, 'test')}/timings"
     rows = [(NOON + timedelta(milliseconds=i * i % 3_600_000), i * 7919 % 100_003) for i in range(8000)]
