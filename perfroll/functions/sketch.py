@@ -56,6 +56,19 @@ def bucket_index(v: Column | str) -> Column:
     return F.ceil(F.ln(v.cast("double")) / F.lit(LN_GAMMA)).cast("int")
 
 
+def bucket_counts(v: Column | str) -> Column:
+    """Aggregate: the level-0 buckets of the (valid, positive) values with their counts, ascending; null without values.
+
+    A histogram is exact as long as it may have a bin for every distinct value.
+    One put together from parts can list a bucket once for each part: see ``add_up``."""
+    return F.histogram_numeric(bucket_index(v), F.lit(1_000_000)).cast(BUCKETS_TYPE)
+
+
+def add_up(buckets: Column) -> Column:
+    """Buckets in ascending order, each once."""
+    return F.when(F.size(F.array_distinct(buckets["i"])) < F.size(buckets), sum_runs(buckets)).otherwise(buckets)
+
+
 def ceil_halve(i: Column, k: Column | int) -> Column:
     """ceil(i / 2^k) in integer arithmetic; k halvings in a row give the same."""
     k = F.lit(k) if isinstance(k, int) else k
@@ -118,6 +131,23 @@ def encode_state(state: Column) -> Column:
     return F.when(state.isNotNull(), F.encode(F.to_json(state), "UTF-8"))
 
 
+def stored_state(buckets: Column) -> Column:
+    """The stored form of the level-0 buckets that ``bucket_counts`` gives; null stays null.
+
+    Most groups have a single bucket; its text needs neither a collapse nor a JSON writer."""
+
+    def collapse(s: Column) -> Column:
+        halved = F.transform(s["b"], lambda x: _bucket(ceil_halve(x["i"], s["k"]), x["n"]))
+        return encode_state(state_struct(s["k"], F.when(s["k"] == 0, s["b"]).otherwise(sum_runs(halved))))
+
+    # Each transform names a result, so that it is computed once.
+    distinct = F.transform(F.array(buckets), add_up)
+    measured = F.transform(distinct, lambda b: F.struct(b.alias("b"), extra_levels(b).alias("k")))
+    head = f'{{"alpha":{ALPHA},"max_buckets":{MAX_BUCKETS},"level":0,"buckets":[{{"i":'
+    single = F.concat(F.lit(head), buckets[0]["i"], F.lit(',"n":'), buckets[0]["n"], F.lit("}]}")).cast("binary")
+    return F.when(F.size(buckets) == 1, single).when(buckets.isNotNull(), F.transform(measured, collapse)[0])
+
+
 def decode_state(blob: Column | str) -> Column:
     """Parse a stored state; text that is not a state object gives null."""
     blob = F.col(blob) if isinstance(blob, str) else blob

@@ -6,18 +6,15 @@ Plan of ``metric_rollup`` (one scan, one shuffle, no join, no Python):
    and bring the rows of a series and bin together.  Most series have a row or
    two in a minute, so rows are shuffled as they are: turned into a row per
    metric first, each would carry its series six times;
-2. unpivot the six metrics to (metric, v) and keep the valid values;
-3. group by (series, bin, metric, bucket): count, min, max and max(shard_key).
-   However many rows a busy minute has, a task keeps one for each bucket;
-4. group by (series, bin): the metrics' buckets, min and max, and the largest
-   shard_key - every row kept in step 1 has a valid value, so no
-   shard_key is lost by the unpivot;
-5. collapse each bucket list to at most 128 buckets and write the state.
+2. group by (series, bin): of each metric a histogram over the sketch's buckets,
+   min and max, and the largest shard_key.  However many rows a busy minute
+   has, a task keeps one count for each bucket;
+3. collapse each histogram to at most 128 buckets and write the state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfroll.functions import sketch as S
@@ -46,18 +43,31 @@ def gather(df: DataFrame, *keys, in_order: bool = False) -> DataFrame:
     return df.repartitionByRange(count, *keys) if in_order else df.repartition(count, *keys)
 
 
-def metric_values(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES, by_time: bool = False) -> DataFrame:
+def metric_values(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES) -> DataFrame:
     """Long form of the valid values: dims, time (bin start), shard_key, metric, v.
 
-    The values of a series and bin are in one partition, so grouping them needs no further shuffle.
-    With ``by_time`` each partition holds a range of time."""
+    The values of a series and bin are in one partition, so grouping them needs no further shuffle."""
     binned = df.where(keep_any_valid(metrics)).select(
         *dims, time_bin("time", width_seconds).alias("time"), "shard_key", *metrics
     )
     # Unlike unpivot, inline keeps the partitioning known.
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics])
+    return gather(binned, *dims, "time").select(*dims, "time", "shard_key", F.inline(pairs)).where(is_valid("v"))
+
+
+def metric_buckets(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES, by_time: bool = False) -> DataFrame:
+    """Per series and bin: max(shard_key) and, of each metric's valid values, number n_, extremes max_ and min_, and buckets b_.
+
+    With ``by_time`` each partition holds a range of time."""
+    binned = df.where(keep_any_valid(metrics)).select(
+        *dims, time_bin("time", width_seconds).alias("time"), "shard_key", *[mask_range(m).alias(m) for m in metrics]
+    )
     gathered = gather(binned, "time", *dims, in_order=True) if by_time else gather(binned, *dims, "time")
-    return gathered.select(*dims, "time", "shard_key", F.inline(pairs)).where(is_valid("v"))
+    aggs = [F.max("shard_key").alias("shard_key")]
+    for m in metrics:
+        aggs += [F.count(m).alias(f"n_{m}"), F.max(m).alias(f"max_{m}"), F.min(m).alias(f"min_{m}"), S.bucket_counts(m).alias(f"b_{m}")]
+    # Groups are sorted, which is quicker by a number than by several texts.
+    return gathered.groupBy(F.xxhash64(*dims, "time").alias("_hash"), *dims, "time").agg(*aggs).drop("_hash")
 
 
 def metric_extrema(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES) -> DataFrame:
@@ -76,16 +86,10 @@ def metric_extrema(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims
 
 def sketch_states(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES) -> DataFrame:
     """One row per series, bin and metric with a valid value: stored state and count n."""
-    values = metric_values(df, width_seconds, metrics, dims)
-    keys = [*dims, "time", "metric"]
-    states = S.sketch_by(values, keys, "v")
-    return states.select(*keys, S.encode_state(F.col("state")).alias("state"), "n")
-
-
-def _buckets_of(entries: str, metric: str) -> Column:
-    """The (i, n) buckets of one metric in a list of (metric, i, n)."""
-    found = F.filter(entries, lambda b: b["metric"] == F.lit(metric))
-    return F.transform(found, lambda b: F.struct(b["i"].alias("i"), b["n"].alias("n")))
+    buckets = metric_buckets(df, width_seconds, metrics, dims)
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"b_{m}").alias("b"), F.col(f"n_{m}").alias("n")) for m in metrics])
+    values = buckets.select(*dims, "time", F.inline(cells)).where(F.col("n") > 0)
+    return values.select(*dims, "time", "metric", S.stored_state(F.col("b")).alias("state"), "n")
 
 
 def metric_rollup(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=SERIES, by_time: bool = False) -> DataFrame:
@@ -96,41 +100,11 @@ def metric_rollup(df: DataFrame, width_seconds: int = 60, metrics=METRICS, dims=
     ``by_time`` each partition holds a range of time, so that the much wider rows
     can be stored by day without another shuffle.
     """
-    values = metric_values(df, width_seconds, metrics, dims, by_time)
-    per_bucket = values.groupBy(*dims, "time", "metric", S.bucket_index("v").alias("i")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        F.max("shard_key").alias("shard_key"),
-    )
-    aggs = []
-    for m in metrics:
-        hit = F.col("metric") == F.lit(m)
-        aggs += [
-            F.max(F.when(hit, F.col("vmax"))).alias(f"max_{m}"),
-            F.min(F.when(hit, F.col("vmin"))).alias(f"min_{m}"),
-        ]
-    grouped = (
-        per_bucket.groupBy(*dims, "time")
-        .agg(*aggs, F.max("shard_key").alias("shard_key"), F.sort_array(F.collect_list(F.struct("metric", "i", "n"))).alias("_all"))
-        .withColumn("_l0", F.lit(0))
-    )
-    # One list for all metrics: a list for each would make the rows that are grouped several times as wide.
-    grouped = grouped.select("*", *[_buckets_of("_all", m).alias(f"_b_{m}") for m in metrics]).drop("_all")
-    extremes = [f"{p}_{m}" for m in metrics for p in ("max", "min")]
-    states = S.finish_states(
-        grouped,
-        {f"_s_{m}": (f"_b_{m}", "_l0") for m in metrics},
-        keep=[*dims, "time", "shard_key", *extremes],
-    )
+    buckets = metric_buckets(df, width_seconds, metrics, dims, by_time)
     cols = []
     for m in metrics:
-        cols += [
-            S.encode_state(F.col(f"_s_{m}")).alias(f"{m}_state"),
-            F.col(f"max_{m}"),
-            F.col(f"min_{m}"),
-        ]
-    out = states.select(*dims, *cols, "shard_key", "time")
+        cols += [S.stored_state(F.col(f"b_{m}")).alias(f"{m}_state"), F.col(f"max_{m}"), F.col(f"min_{m}")]
+    out = buckets.select(*dims, *cols, "shard_key", "time")
     if tuple(dims) == SERIES and tuple(metrics) == tuple(METRICS):
         return out.select(*names(ROLLUP))
     return out

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from perfroll.functions import sketch as S
 from perfroll.operators import quantiles as Q
 from perfroll.operators import rollup as R
 from perfroll.plans import reports
@@ -36,6 +37,24 @@ def test_rollup_shuffles_rows_once(spark, folder):
     assert rollup.count() == 21
 
 
+def test_timings_of_a_row_are_grouped_together(spark, folder):
+    timings = read_landed(spark, folder, "page_timings")
+    rollup, states = R.metric_rollup(timings), R.sketch_states(timings)
+    grouped = rollup._jdf.queryExecution().optimizedPlan().toString()
+    assert grouped.count("Aggregate [") == 1 and "Generate" not in grouped
+    assert states._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    busy = states.where("time = timestamp_seconds(0)").collect()
+    assert {r.metric: r.n for r in busy} == {"lcp": 300, "tti": 300}
+    wide = rollup.where("time = timestamp_seconds(0)").first()
+    assert {r.metric: r.state for r in busy} == {"lcp": wide.lcp_state, "tti": wide.tti_state}
+
+
+def test_a_bucket_listed_twice_is_added_up(spark):
+    buckets = F.expr("array(struct(3, 1L), struct(3, 2L), struct(5, 1L))").cast(S.BUCKETS_TYPE)
+    state = spark.range(1).select(S.stored_state(buckets)).first()[0]
+    assert bytes(state).endswith(b'"level":0,"buckets":[{"i":3,"n":3},{"i":5,"n":1}]}')
+
+
 def test_audit_takes_exact_and_estimate_from_one_shuffle(spark, folder):
     audit = Q.sketch_error_audit(read_landed(spark, folder, "page_timings"))
     assert len(shuffled(audit)) == 1
