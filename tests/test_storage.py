@@ -102,6 +102,27 @@ def test_upsert(spark, tmp_path):
         store.upsert(spark, rollup_rows(spark, [("a", one, 1, 1), ("a", one, 2, 2)]), table, layout)
 
 
+def test_upsert_compares_keys_where_their_hashes_meet(spark, tmp_path, monkeypatch):
+    """A hash leaves nulls out, so ("a", null) and (null, "a") have the same one."""
+    monkeypatch.setattr(store, "STAGED_ROWS", 2)
+    table, layout, at = f"{tmp_path}/sink", LAYOUTS["perf_rollup_1m"], datetime(2026, 11, 9, 1)
+
+    def rows(*series):
+        made = rollup_rows(spark, [(env, at, 1, value) for env, _, value in series]).coalesce(1)
+        services = F.create_map(*[F.lit(x) for _, service, value in series for x in (value, service or "")])
+        return made.withColumn("service_name", F.nullif(services[F.col("max_lcp")], F.lit("")))
+
+    new = store.upsert(spark, rows(("a", None, 1), (None, "a", 2), ("b", None, 3), ("c", None, 4), ("d", None, 5)), table, layout)
+    assert len(new.inputFiles()) == 3
+    shared = store.shared_keys(new, store.read_table(spark, table, layout).where("env = 'b'"), layout.key)
+    assert sorted(r.new_rows for r in shared.collect()) == [1, 2]
+    exchange = shared._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "env" not in exchange.splitlines()[1]
+    store.upsert(spark, rows((None, "b", 6), ("c", None, 7)), table, layout)
+    found = {(r.env, r.service_name, r.max_lcp) for r in store.read_table(spark, table, layout).collect()}
+    assert found == {("a", None, 1), (None, "a", 2), ("b", None, 3), ("c", None, 7), ("d", None, 5), (None, "b", 6)}
+
+
 def test_flow_with_bins_of_a_day(spark, tmp_path):
     raw = f"{tmp_path}/raw"
     rows = timings(spark, [datetime(2026, 11, 9, h, 30) for h in range(24)])
