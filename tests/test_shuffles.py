@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perfroll.functions import sketch as S
 from perfroll.operators import quantiles as Q
 from perfroll.operators import rollup as R
-from perfroll.plans import reports
+from perfroll.plans import reports, storage
 from perfroll.schemas import METRICS, NARROW, ROLLUP
 from perfroll.sources.landed import read_landed
 
@@ -83,3 +83,16 @@ def test_validation_parses_each_state_once(spark, tmp_path):
     wrong = reports.sink_state_validation(spark, str(tmp_path))
     assert [(r.metric, r.reason) for r in wrong.collect()] == [("lcp", "extreme_outside")]
     assert wrong._jdf.queryExecution().executedPlan().toString().count("from_json(StructField(alpha") == 1
+
+
+def test_drift_check_compares_rows_where_they_were_grouped(spark, folder):
+    """Stored: the minute of 300 rows, once as it is and once of another city, and a minute with a wrong timing."""
+    fresh = R.metric_rollup(read_landed(spark, folder, "page_timings"))
+    busy, other = fresh.where("time = timestamp_seconds(0)"), fresh.where("time = timestamp_seconds(9000)")
+    stored = busy.union(busy.withColumn("city", F.lit("Oslo"))).union(other.withColumn("max_lcp", F.lit(1).cast("bigint")))
+    stored.write.parquet(f"{folder}/perf_rollup_1m.parquet")
+    drift = storage.rollup_drift_check(spark, folder)
+    found = {(r.city, int(r.time.timestamp())): r.status for r in drift.collect()}
+    assert found == {("Oslo", 0): "extra_in_sink", (None, 9000): "different"} | {(None, 60 * i): "missing_in_sink" for i in range(151, 170)}
+    plan = storage.rollup_drift_check(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # raw rows, their minutes and stored rows
