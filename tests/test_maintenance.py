@@ -62,6 +62,19 @@ def test_files_with_enough_rows_are_not_merged(spark, monkeypatch):
     assert store.compact(spark, table, HOURLY, 1 << 30) == 1
 
 
+def test_merged_files_do_not_share_a_task(spark, monkeypatch):
+    """An hour that needs more files than a shuffle has partitions."""
+    monkeypatch.setattr(store, "MERGED_VALUES", 10 * len(names(NARROW)))
+    table = f"{new_work_dir(spark, 'test')}/timings"
+    rows = [(NOON + timedelta(seconds=i), i) for i in range(200)]
+    for i in range(0, 200, 8):
+        add(spark, table, rows[i : i + 8], f"batch-{i}")
+    assert store.compact(spark, table, HOURLY, 1 << 30) == 1
+    sizes = [r["count"] for r in store.read_table(spark, table, HOURLY, with_files=True).groupBy("file").count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 20
+    assert Counter((r.time, r.shard_key) for r in store.read_table(spark, table, HOURLY).collect()) == Counter(rows)
+
+
 def test_no_file_above_the_limit(spark):
     table = f"{new_work_dir(spark, 'test')}/timings"
     rows = [(NOON + timedelta(milliseconds=i * i % 3_600_000), i * 7919 % 100_003) for i in range(8000)]
